@@ -56,11 +56,16 @@ def candidate_scores(candidates: DataFrame) -> DataFrame:
     )
 
 
-def best_matches(checked_search: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
-    """Per (artist, album) query with a valid response: the best hit among the
-    first ``max_hits`` (top score, earliest position on ties) as ledger columns.
-    A response without hits gives null match fields and score 0."""
-    latest = latest_valid(checked_search, ["artist", "album"], F.slice(F.col("payload.albums.items"), 1, max_hits))
+def latest_hits(checked_search: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
+    """Per (artist, album) query: ``latest`` = (response_id, first hits) of its
+    valid response with the largest response_id."""
+    return latest_valid(checked_search, ["artist", "album"], F.slice(F.col("payload.albums.items"), 1, max_hits))
+
+
+def best_of_latest(latest: DataFrame) -> DataFrame:
+    """Ledger columns from ``latest_hits`` rows: the best hit (top score,
+    earliest position on ties); a response without hits gives null match
+    fields and score 0."""
     df = with_query_keys(latest)
 
     def scored(it: Column, i: Column) -> Column:
@@ -80,6 +85,11 @@ def best_matches(checked_search: DataFrame, max_hits: int = MAX_HITS) -> DataFra
     )
 
 
+def best_matches(checked_search: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
+    """Per query with a valid response, its best hit as ledger columns."""
+    return best_of_latest(latest_hits(checked_search, max_hits))
+
+
 def seed_ledger(charts: DataFrame) -> DataFrame:
     """A pending ledger row (null match fields) per chart album."""
     return charts.select(

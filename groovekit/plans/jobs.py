@@ -8,9 +8,10 @@ and return the rows read back from it.
 
 from __future__ import annotations
 
+import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovekit import schemas as S
@@ -18,10 +19,13 @@ from groovekit.config import new_run_dir
 from groovekit.functions import keys as K
 from groovekit.operators import genres as G
 from groovekit.operators import linkage as L
+from groovekit.operators import models as M
 from groovekit.operators.dedupe import keep_one
 from groovekit.operators.ranking import batches, position
 from groovekit.plans.build import LOOKUP_SCORE, AlbumBuild
+from groovekit.plans.stored import StoredBuild
 from groovekit.sources import payloads as P
+from groovekit.sources.datasets import LAYOUTS, album_lyrics_documents, dataset_shape, read_dataset, write_dataset
 from groovekit.sources.tables import check_columns, read_csv, write_csv, write_table
 
 # Search responses landed before this instant form the first ledger of a restart.
@@ -230,3 +234,210 @@ def audio_lookup_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending song lookups in request batches of 100 (written as a work table)."""
     out = batches(_pending_songs(AlbumBuild(spark, tables_dir)), "song_id", "seq", 100)
     return _written(out, spark, "audio_batches", order_by=["batch"]).select("batch", "ids", "n")
+
+
+# Features and datasets ------------------------------------------------------
+def album_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per album: rating class, decade and genre flags (the vocabulary is written as flag names)."""
+    b = AlbumBuild(spark, tables_dir)
+    run = new_run_dir(spark, "album_features")
+    write_table(b.album_features, os.path.join(run, "album_features"))
+    spark.createDataFrame([(json.dumps(b.vocabulary),)], "value string").coalesce(1).write.text(
+        os.path.join(run, "flag_names"))
+    return spark.read.parquet(os.path.join(run, "album_features")).select("album_id", "rating", "decade", "genre_flags")
+
+
+def track_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaled audio, padded to 16 slots per album by repeating its tracks."""
+    tf = AlbumBuild(spark, tables_dir).track_features
+    return _written(tf, spark, "track_features", order_by=["album_id", "slot"]).select(*S.TRACK_FEATURES)
+
+
+def track_features_mean_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaled audio, padded to 16 slots per album with the album's mean values."""
+    return AlbumBuild(spark, tables_dir).track_features_mean.select(*S.TRACK_FEATURES)
+
+
+def _dataset_job(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+    b = AlbumBuild(spark, tables_dir)
+    df, names = {
+        "flatten": (b.dataset_flat, lambda: b.dataset_flat_names),
+        "agg_flatten": (b.dataset_aggregated, lambda: b.dataset_aggregated_names),
+        "single": (b.dataset_single, lambda: b.dataset_single_names),
+    }[layout]
+    out = write_dataset(df, names(), new_run_dir(spark, "dataset"), layout)
+    return spark.read.parquet(os.path.join(out, "parquet"))
+
+
+def dataset_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat layout: 16 slots x 13 scaled audio values, decade and genre flags."""
+    return _dataset_job(spark, tables_dir, "flatten").select("album_id", "feature", "rating")
+
+
+def dataset_aggregated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aggregated layout: per-album means, minimums, maximums and deviations, decade and flags."""
+    return _dataset_job(spark, tables_dir, "agg_flatten").select("album_id", "feature", "rating")
+
+
+def dataset_single(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-slot layout: one vector per track slot with decade and flags; unlabelled albums dropped."""
+    return _dataset_job(spark, tables_dir, "single").select("album_id", "slot", "feature", "rating")
+
+
+def album_rating_dataset(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The whole build with every stage written; a rerun with the same
+    ``store_dir`` resumes from the stages already written."""
+    b = StoredBuild(spark, tables_dir, store_dir or new_run_dir(spark, "album_rating_dataset"))
+    b.raw_charts
+    b.track_features
+    out = b.write_layouts(("flatten",))
+    return spark.read.parquet(os.path.join(out, "flatten", "parquet")).select("album_id", "feature", "rating")
+
+
+def read_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three layouts, read them back and report their shapes."""
+    b = StoredBuild(spark, tables_dir, new_run_dir(spark, "training_sets"))
+    out = b.write_layouts(LAYOUTS)
+    shapes = [dataset_shape(*read_dataset(spark, out, layout), layout) for layout in LAYOUTS]
+    result = shapes[0]
+    for s in shapes[1:]:
+        result = result.unionByName(s)
+    return result
+
+
+def usable_albums_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rating class: labelled albums, their clean tracks and mean repaired tempo."""
+    b = AlbumBuild(spark, tables_dir)
+    albums = b.album_features.where(F.col("rating").isNotNull()).select("album_id", "rating")
+    per_album = b.clean_tracks.groupBy("album_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("tempo").alias("tempo_sum"))
+    j = albums.join(per_album, "album_id", "left")
+    return j.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("albums"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tracks"),
+        F.try_divide(F.sum("tempo_sum"), F.sum("n").cast("double")).alias("mean_tempo"),
+    )
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable 80/20 sides of the flat training set's albums (seed 42)."""
+    return M.split_sides(AlbumBuild(spark, tables_dir).dataset_flat.select("album_id")).select("album_id", "side")
+
+
+# Lyrics ---------------------------------------------------------------------
+def lyrics_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and artist strings for looking up the lyrics of well-matched albums."""
+    return AlbumBuild(spark, tables_dir).lyrics_albums.select("album_id", "lookup_album", "lookup_artist")
+
+
+def lyrics_stats(b: AlbumBuild) -> DataFrame:
+    """Kept lyric tracks per looked-up album, 0 when none."""
+    looked = b.lyrics_albums.join(b.lyrics_responses.select("album_id").distinct(), "album_id", "left_semi")
+    kept = b.lyrics_corpus.groupBy(F.col("spotify_id").alias("album_id")).agg(
+        F.count(F.lit(1)).alias("number_of_fetched_lyrics"))
+    return looked.join(kept, "album_id", "left").select(
+        "album_id", F.col("lookup_album").alias("spotify_album"), F.col("lookup_artist").alias("spotify_artist"),
+        F.coalesce("number_of_fetched_lyrics", F.lit(0)).cast("bigint").alias("number_of_fetched_lyrics"),
+    )
+
+
+def write_lyrics_corpus(b: AlbumBuild, out_dir: str, done: DataFrame | None = None) -> None:
+    """Write the per-album lyrics documents and lyrics_stats.  Albums already in
+    ``done`` (an earlier lyrics_stats) are skipped, so a restart appends only
+    the albums that were not finished."""
+    albums = b.lyrics_albums
+    if done is not None:
+        albums = albums.join(done.select("album_id"), "album_id", "left_anti")
+    corpus = b.lyrics_corpus.join(albums.select(F.col("album_id").alias("spotify_id")), "spotify_id", "left_semi")
+    write_table(album_lyrics_documents(corpus, albums), os.path.join(out_dir, "album_lyrics"), mode="append",
+                fmt="json")
+    stats = lyrics_stats(b).join(albums.select("album_id"), "album_id", "left_semi")
+    write_table(stats, os.path.join(out_dir, "lyrics_stats"), mode="append")
+
+
+def lyrics_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-track lyrics of well-matched albums from their latest valid lyrics response."""
+    b = AlbumBuild(spark, tables_dir)
+    run = new_run_dir(spark, "lyrics")
+    write_lyrics_corpus(b, run)
+    return b.lyrics_corpus.select(
+        "spotify_id", "genius_id", "song_id", "song_name", "song_number", "lyrics", "lyrics_state", "language"
+    )
+
+
+# Models ---------------------------------------------------------------------
+def _labelled_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    sided = M.split_sides(M.labelled(df))
+    return sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
+
+
+def _fit_boosted(spark: SparkSession, tables_dir: str):
+    b = AlbumBuild(spark, tables_dir)
+    train, test = _labelled_split(b.dataset_aggregated)
+    train = train.cache()
+    model = M.boosted_trees().fit(train)
+    model.write().overwrite().save(os.path.join(new_run_dir(spark, "boosted_trees"), "model"))
+    return b, model, test
+
+
+def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted trees (depth 5, rate 0.1, 200 rounds, six classes) on the
+    aggregated layout; predicted class and per-class scores of test albums."""
+    _, model, test = _fit_boosted(spark, tables_dir)
+    preds = M.predictions(model, test)
+    return _written(preds, spark, "boosted_predictions")
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named features of the aggregated layout ranked by boosted-tree importance."""
+    b, model, _ = _fit_boosted(spark, tables_dir)
+    rows = M.feature_importance(model, b.dataset_aggregated_names)
+    df = spark.createDataFrame(rows, "feature string, importance double")
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def train_feedforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dense classifier (linear, as its layers have no activation) on the
+    flat layout; predicted class of test albums."""
+    b = AlbumBuild(spark, tables_dir)
+    train, test = _labelled_split(b.dataset_flat)
+    model = M.feedforward().fit(train.cache())
+    return _written(M.predictions(model, test, with_scores=False), spark, "feedforward_predictions")
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default classifiers fitted on one split of the flat layout, with test scores."""
+    b = AlbumBuild(spark, tables_dir)
+    train, test = _labelled_split(b.dataset_flat)
+    rows = M.fit_leaderboard(train.cache(), test.cache())
+    return spark.createDataFrame(
+        rows, "model string, accuracy double, balanced_accuracy double, weighted_f1 double, fit_seconds double")
+
+
+def _rule_predictions(b: AlbumBuild) -> DataFrame:
+    """Test albums of the aggregated layout with a fixed rule as predictor:
+    the true class when the album id ends in a digit, else the next class."""
+    test = M.split_sides(b.dataset_aggregated.where(F.col("rating").isNotNull())).where(F.col("side") == "test")
+    digit = F.substring(F.col("album_id"), -1, 1).rlike("^[0-9]$")
+    return test.select(
+        "album_id", "rating",
+        F.when(digit, F.col("rating")).otherwise(F.pmod(F.col("rating") + 1, F.lit(6))).cast("int").alias("predicted"),
+    )
+
+
+def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of correct predictions over the test side."""
+    return M.accuracy(_rule_predictions(AlbumBuild(spark, tables_dir)))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test predictions counted by actual and predicted class, all 36 cells."""
+    return M.confusion(_rule_predictions(AlbumBuild(spark, tables_dir)))
+
+
+def random_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class 3 or 4 guessed for each test album, the baseline models must beat."""
+    b = AlbumBuild(spark, tables_dir)
+    test = M.split_sides(b.dataset_aggregated.where(F.col("rating").isNotNull())).where(F.col("side") == "test")
+    return M.random_guess(test)

@@ -91,10 +91,10 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def check_tracks(responses: DataFrame) -> DataFrame:
+def check_tracks(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Album-track responses (one per response_id) with ``valid``, ``reason``,
     ``n_albums`` and ``payload``.  Null album elements are allowed."""
-    df = _parsed(distinct_responses(responses), S.TRACKS_BODY)
+    df = _parsed(distinct_responses(responses) if dedupe else responses, S.TRACKS_BODY)
     albums = F.col("payload.albums")
     schema_ok = F.coalesce(
         albums.isNotNull() & F.forall(albums, lambda al: al.isNull() | _track_album_ok(al)), F.lit(False)
@@ -109,10 +109,12 @@ def check_tracks(responses: DataFrame) -> DataFrame:
     )
 
 
-def check_audio(responses: DataFrame) -> DataFrame:
+def check_audio(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Audio-feature responses (one per response_id) with ``valid``, ``reason``,
-    ``n_features`` and ``payload``.  Null elements are allowed."""
-    df = _parsed(distinct_responses(responses), S.AUDIO_BODY)
+    ``n_features`` and ``payload``.  Null elements are allowed.  With
+    ``dedupe=False`` redeliveries are kept (for callers whose result does not
+    change with them)."""
+    df = _parsed(distinct_responses(responses) if dedupe else responses, S.AUDIO_BODY)
     feats = F.col("payload.audio_features")
     fields = ["id"] + S.AUDIO
     schema_ok = F.coalesce(
@@ -158,6 +160,7 @@ def quarantine(checked: DataFrame) -> DataFrame:
 # Position multipliers for building a single increasing ``ord`` from
 # (response_id, element position, nested position).
 _POS_LIMIT = 1000
+ORD_PER_RESPONSE = _POS_LIMIT * _POS_LIMIT
 
 
 def _bounded(pos: Column, limit: int, what: str) -> Column:
