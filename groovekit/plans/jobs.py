@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovekit import schemas as S
-from groovekit.config import new_run_dir
+from groovekit.config import new_run_dir, work_root
 from groovekit.functions import keys as K
 from groovekit.operators import genres as G
 from groovekit.operators import linkage as L
@@ -367,14 +367,19 @@ def lyrics_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Models ---------------------------------------------------------------------
 def _labelled_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train and test sides, each checkpointed to the shared checkpoint folder:
+    iterative fitting then starts from written rows, not from the build's
+    lineage, and a lost executor recomputes from the checkpoint."""
+    work_root(df.sparkSession)
     sided = M.split_sides(M.labelled(df))
-    return sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
+    train = sided.where(F.col("side") == "train").checkpoint(eager=True)
+    test = sided.where(F.col("side") == "test").checkpoint(eager=True)
+    return train, test
 
 
 def _fit_boosted(spark: SparkSession, tables_dir: str):
     b = AlbumBuild(spark, tables_dir)
     train, test = _labelled_split(b.dataset_aggregated)
-    train = train.cache()
     model = M.boosted_trees().fit(train)
     model.write().overwrite().save(os.path.join(new_run_dir(spark, "boosted_trees"), "model"))
     return b, model, test
@@ -402,7 +407,7 @@ def train_feedforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat layout; predicted class of test albums."""
     b = AlbumBuild(spark, tables_dir)
     train, test = _labelled_split(b.dataset_flat)
-    model = M.feedforward().fit(train.cache())
+    model = M.feedforward().fit(train)
     return _written(M.predictions(model, test, with_scores=False), spark, "feedforward_predictions")
 
 
@@ -410,7 +415,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default classifiers fitted on one split of the flat layout, with test scores."""
     b = AlbumBuild(spark, tables_dir)
     train, test = _labelled_split(b.dataset_flat)
-    rows = M.fit_leaderboard(train.cache(), test.cache())
+    rows = M.fit_leaderboard(train, test)
     return spark.createDataFrame(
         rows, "model string, accuracy double, balanced_accuracy double, weighted_f1 double, fit_seconds double")
 

@@ -74,7 +74,11 @@ def write_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parqu
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+        (
+            writer.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     elif fmt == "json":
         writer.json(path)
     else:
