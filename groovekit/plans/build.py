@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from groovekit.config import work_root
 from groovekit.functions import keys as K
 from groovekit.functions import rules as R
 from groovekit.operators import genres as G
@@ -214,9 +215,12 @@ class AlbumBuild:
     # Features ----------------------------------------------------------------
     @cached_property
     def _album_rows(self) -> DataFrame:
-        return self.clean_albums.select("album_id", "artist", "album").join(
-            self.clean_charts, ["artist", "album"]
-        )
+        """Clean albums with their chart row.  It feeds both the vocabulary (an
+        action) and the album features, so it is checkpointed to the shared
+        checkpoint folder: the build up to here runs once per job."""
+        work_root(self.spark)
+        rows = self.clean_albums.select("album_id", "artist", "album").join(self.clean_charts, ["artist", "album"])
+        return rows.checkpoint(eager=True)
 
     @cached_property
     def vocabulary(self) -> list[str]:

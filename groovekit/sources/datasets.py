@@ -24,11 +24,13 @@ def write_dataset(df: DataFrame, names: list[str], path: str, layout: str, mode:
     base = os.path.join(path, layout)
     wmode = "errorifexists" if mode == "error" else mode
     df.write.mode(wmode).parquet(os.path.join(base, "parquet"))
+    spark = df.sparkSession
+    # The CSV copy is made from the written Parquet, so the build runs once.
+    written = spark.read.parquet(os.path.join(base, "parquet"))
     (
-        df.withColumn("feature", F.to_json(F.col("feature")))
+        written.withColumn("feature", F.to_json(F.col("feature")))
         .write.mode(wmode).option("header", True).option("escape", '"').csv(os.path.join(base, "csv"))
     )
-    spark = df.sparkSession
     spark.createDataFrame([(json.dumps(names),)], "value string").coalesce(1).write.mode(wmode).text(
         os.path.join(base, "names")
     )
