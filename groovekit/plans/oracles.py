@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file is a query over the landed tables registered as
 views under their own names.  ``{clean_charts}`` and ``{profile_charts}``
-placeholders are replaced by those stages' SQL.
+placeholders (and those of other stages listed in ``STAGES``) are replaced by
+the stages' SQL, which may hold placeholders of earlier stages in turn.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-STAGES = ("clean_charts", "profile_charts")
+STAGES = ("scaled_ratings", "trim_low_tail", "clean_charts", "profile_charts")
 QUERIES = (
     "clean_charts", "null_profile", "distinct_profile", "duplicate_report", "rating_quantiles",
     "rating_rank_curve", "trim_low_tail", "genre_rating_summary", "ascii_profile", "prune_rare_genres",
-    "genre_frequencies",
+    "genre_frequencies", "describe_ratings", "rating_histogram", "scaled_ratings", "half_star_classes",
+    "staged_genre_mapping",
 )
 NAMED = {"ingest_chart_entries": "raw_charts"}
 
