@@ -11,12 +11,16 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-STAGES = ("scaled_ratings", "trim_low_tail", "clean_charts", "profile_charts")
+STAGES = (
+    "scaled_ratings", "trim_low_tail", "clean_charts", "profile_charts", "pending_audio_lookups",
+    "ingest_album_tracks", "ingest_audio_features", "audio_payload_checks", "track_payload_checks",
+)
 QUERIES = (
     "clean_charts", "null_profile", "distinct_profile", "duplicate_report", "rating_quantiles",
     "rating_rank_curve", "trim_low_tail", "genre_rating_summary", "ascii_profile", "prune_rare_genres",
     "genre_frequencies", "describe_ratings", "rating_histogram", "scaled_ratings", "half_star_classes",
-    "staged_genre_mapping",
+    "staged_genre_mapping", "validate_audio_payloads", "validate_track_payloads", "ingest_audio_features",
+    "ingest_album_tracks", "pending_audio_lookups", "audio_lookup_batches", "clean_tracks",
 )
 NAMED = {"ingest_chart_entries": "raw_charts"}
 
