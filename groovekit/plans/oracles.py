@@ -1,26 +1,27 @@
 """DuckDB SQL that states what some jobs return, for testing them.
 
 Each ``sql/<name>.sql`` file is a query over the landed tables registered as
-views under their own names.  ``{clean_charts}`` and ``{profile_charts}``
-placeholders (and those of other stages listed in ``STAGES``) are replaced by
-the stages' SQL, which may hold placeholders of earlier stages in turn.
+views under their own names.  A ``{name}`` placeholder stands for the text of
+``sql/name.sql`` (a stage query, or an expression such as the Latin fold), and
+is replaced recursively.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-STAGES = (
-    "scaled_ratings", "trim_low_tail", "clean_charts", "profile_charts", "pending_audio_lookups",
-    "ingest_album_tracks", "ingest_audio_features", "audio_payload_checks", "track_payload_checks",
-)
+PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
+MAX_DEPTH = 10
 QUERIES = (
     "clean_charts", "null_profile", "distinct_profile", "duplicate_report", "rating_quantiles",
     "rating_rank_curve", "trim_low_tail", "genre_rating_summary", "ascii_profile", "prune_rare_genres",
     "genre_frequencies", "describe_ratings", "rating_histogram", "scaled_ratings", "half_star_classes",
     "staged_genre_mapping", "validate_audio_payloads", "validate_track_payloads", "ingest_audio_features",
     "ingest_album_tracks", "pending_audio_lookups", "audio_lookup_batches", "clean_tracks",
+    "album_match_key", "artist_match_key", "validate_search_payloads", "search_candidates", "candidate_scores",
+    "match_albums",
 )
 NAMED = {"ingest_chart_entries": "raw_charts"}
 
@@ -32,9 +33,13 @@ def _read(name: str) -> str:
 
 def oracle(name: str) -> str:
     sql = _read(NAMED.get(name, name))
-    for stage in STAGES:
-        sql = sql.replace("{" + stage + "}", _read(stage))
-    return sql
+    for _ in range(MAX_DEPTH):
+        found = {m for m in PLACEHOLDER.findall(sql) if os.path.exists(os.path.join(SQL_DIR, f"{m}.sql"))}
+        if not found:
+            return sql
+        for stage in found:
+            sql = sql.replace("{" + stage + "}", _read(stage))
+    raise ValueError(f"stage placeholders of {name} nest deeper than {MAX_DEPTH}")
 
 
 def oracle_queries() -> dict[str, str]:
