@@ -21,7 +21,8 @@ QUERIES = (
     "staged_genre_mapping", "validate_audio_payloads", "validate_track_payloads", "ingest_audio_features",
     "ingest_album_tracks", "pending_audio_lookups", "audio_lookup_batches", "clean_tracks",
     "album_match_key", "artist_match_key", "validate_search_payloads", "search_candidates", "candidate_scores",
-    "match_albums",
+    "match_albums", "clean_albums", "pending_track_lookups", "track_lookup_batches", "lyrics_lookup_keys",
+    "validate_lyrics_payloads", "lyrics_corpus", "match_score_distribution", "artist_match_coverage",
 )
 NAMED = {"ingest_chart_entries": "raw_charts"}
 
