@@ -23,8 +23,10 @@ QUERIES = (
     "album_match_key", "artist_match_key", "validate_search_payloads", "search_candidates", "candidate_scores",
     "match_albums", "clean_albums", "pending_track_lookups", "track_lookup_batches", "lyrics_lookup_keys",
     "validate_lyrics_payloads", "lyrics_corpus", "match_score_distribution", "artist_match_coverage",
+    "track_features", "track_features_mean_fill", "album_features", "usable_albums_by_class", "audio_box_stats",
+    "lyrics_language_profile",
 )
-NAMED = {"ingest_chart_entries": "raw_charts"}
+NAMED = {"ingest_chart_entries": "raw_charts", "charts_csv_round_trip": "clean_charts"}
 
 
 def _read(name: str) -> str:
