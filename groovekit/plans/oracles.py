@@ -24,7 +24,8 @@ QUERIES = (
     "match_albums", "clean_albums", "pending_track_lookups", "track_lookup_batches", "lyrics_lookup_keys",
     "validate_lyrics_payloads", "lyrics_corpus", "match_score_distribution", "artist_match_coverage",
     "track_features", "track_features_mean_fill", "album_features", "usable_albums_by_class", "audio_box_stats",
-    "lyrics_language_profile",
+    "lyrics_language_profile", "genres_by_decade", "audio_profile_by_class", "album_profile", "dataset_flat",
+    "dataset_aggregated", "dataset_single",
 )
 NAMED = {"ingest_chart_entries": "raw_charts", "charts_csv_round_trip": "clean_charts"}
 

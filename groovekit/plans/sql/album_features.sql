@@ -1,10 +1,7 @@
 -- Rating class, decade and genre flags of each clean album joined to its chart row; the flags follow the
 -- sorted distinct genres of all joined rows.
-WITH ca AS ({clean_albums}),
-cc AS ({clean_charts}),
-j AS (SELECT ca.album_id, cc.rating, cc.date, cc.genres
-      FROM ca JOIN cc ON cc.album = ca.album AND cc.artist = ca.artist),
-v AS (SELECT coalesce(list_sort(list_distinct(flatten(list(genres)))), []) AS vocab FROM j)
+WITH j AS ({album_chart_rows}),
+v AS ({genre_vocabulary})
 SELECT album_id,
        CASE WHEN rating IS NULL OR rating < 0 OR rating > 5 THEN NULL
             WHEN rating < CAST(2.77 AS DOUBLE) THEN 0 WHEN rating < CAST(3.17 AS DOUBLE) THEN 1
