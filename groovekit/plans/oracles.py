@@ -25,9 +25,11 @@ QUERIES = (
     "validate_lyrics_payloads", "lyrics_corpus", "match_score_distribution", "artist_match_coverage",
     "track_features", "track_features_mean_fill", "album_features", "usable_albums_by_class", "audio_box_stats",
     "lyrics_language_profile", "genres_by_decade", "audio_profile_by_class", "album_profile", "dataset_flat",
-    "dataset_aggregated", "dataset_single",
+    "dataset_aggregated", "dataset_single", "stream_audio_ingest", "stream_latest_charts", "stream_lyrics_coverage",
+    "resume_album_matching", "compare_match_snapshots",
 )
-NAMED = {"ingest_chart_entries": "raw_charts", "charts_csv_round_trip": "clean_charts"}
+NAMED = {"ingest_chart_entries": "raw_charts", "charts_csv_round_trip": "clean_charts",
+         "stream_match_ledger": "match_albums"}
 
 
 def _read(name: str) -> str:
