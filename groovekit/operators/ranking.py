@@ -2,10 +2,13 @@
 
 A global position (0, 1, 2, ... in a sort order) is usually written as
 ``row_number()`` over an unpartitioned window, which moves every row into one
-task.  ``position`` instead cuts the order into blocks of at most ``block`` rows
-(the sort prefix plus ``unique // block``), counts each block with a partial
-aggregate, turns the counts into offsets over the small block table, and
-numbers rows inside their block.  No task ever holds more than one block.
+task.  ``position`` instead cuts the order into blocks (the sort prefix plus
+``unique // block``), counts each block with a partial aggregate, turns the
+counts into offsets over the small block table, and numbers rows inside their
+block.  No task ever holds more than one block.  ``block`` is a span of
+``unique`` values: for dense ids the default gives blocks of at most 65,536
+rows; sparse ids need a wider span, or the block table grows towards one row
+per input row.
 """
 
 from __future__ import annotations

@@ -216,7 +216,7 @@ def _pending_songs(b: AlbumBuild) -> DataFrame:
     songs = b.first_listings.where(F.col("song_id").isNotNull()).select("song_id", "ord")
     done = b.audio.select("song_id").where(F.col("song_id").isNotNull())
     pending = songs.join(done, "song_id", "left_anti")
-    return position(pending, [], "ord", name="seq").select("song_id", "seq")
+    return position(pending, [], "ord", name="seq", block=P.ORD_BLOCK).select("song_id", "seq")
 
 
 def pending_audio_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
