@@ -9,6 +9,7 @@ and return the rows read back from it.
 from __future__ import annotations
 
 import json
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,13 +32,30 @@ from groovekit.sources.tables import check_columns, read_csv, write_csv, write_t
 # Search responses landed before this instant form the first ledger of a restart.
 RESUME_CUTOFF = "2023-07-01 00:00:00"
 
+log = logging.getLogger(__name__)
 
-def _written(df: DataFrame, spark: SparkSession, name: str, order_by: list | None = None) -> DataFrame:
-    path = os.path.join(new_run_dir(spark, name), name)
+
+def _written(df: DataFrame, spark: SparkSession, name: str, order_by: list | None = None,
+             run: str | None = None) -> DataFrame:
+    path = os.path.join(run or new_run_dir(spark, name), name)
     write_table(df, path, mode="error", order_by=order_by)
     return spark.read.parquet(path)
 
 
+def _report(table: DataFrame, run: str, name: str) -> DataFrame:
+    """Write a small report table (one row or a fixed grid) beside a job's
+    output and log its rows; the table is bounded, so logging it is cheap."""
+    out = _written(table, table.sparkSession, name, run=run)
+    log.info("%s: %s", name, [r.asDict() for r in out.collect()])
+    return out
+
+
+def _score_report(preds: DataFrame, run: str) -> None:
+    """Test accuracy and the 6 x 6 confusion matrix of written predictions."""
+    _report(M.accuracy(preds), run, "accuracy")
+    _report(M.confusion(preds), run, "confusion")
+
+
 # Charts ---------------------------------------------------------------------
 def ingest_chart_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw charts of 1980-1990, language 'en', pages 1-25, in chart order."""
@@ -151,7 +169,9 @@ def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match ledger: each clean chart album's best hit and score, written as a new snapshot."""
     b = AlbumBuild(spark, tables_dir)
-    ledger = _written(L.update_ledger(b.clean_charts, None, b.ledger).drop("settled_before"), spark, "ledger")
+    run = new_run_dir(spark, "ledger")
+    ledger = _written(L.update_ledger(b.clean_charts, None, b.ledger).drop("settled_before"), spark, "ledger", run=run)
+    _report(L.ledger_counts(ledger), run, "ledger_counts")
     return ledger.select(*S.LEDGER_COLUMNS)
 
 
@@ -389,8 +409,10 @@ def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees (depth 5, rate 0.1, 200 rounds, six classes) on the
     aggregated layout; predicted class and per-class scores of test albums."""
     _, model, test = _fit_boosted(spark, tables_dir)
-    preds = M.predictions(model, test)
-    return _written(preds, spark, "boosted_predictions")
+    run = new_run_dir(spark, "boosted_predictions")
+    preds = _written(M.predictions(model, test), spark, "predictions", run=run)
+    _score_report(preds, run)
+    return preds
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +430,10 @@ def train_feedforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = AlbumBuild(spark, tables_dir)
     train, test = _labelled_split(b.dataset_flat)
     model = M.feedforward().fit(train)
-    return _written(M.predictions(model, test, with_scores=False), spark, "feedforward_predictions")
+    run = new_run_dir(spark, "feedforward_predictions")
+    preds = _written(M.predictions(model, test, with_scores=False), spark, "predictions", run=run)
+    _score_report(preds, run)
+    return preds
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

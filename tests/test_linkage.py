@@ -81,3 +81,10 @@ def test_update_ledger_keeps_settled_rows(spark):
                                                                     .drop("settled_before")).collect()}
     assert changes == {"x": "unchanged", "y": "filled", "z": "new"}
     assert F is not None
+
+
+def test_ledger_counts(spark):
+    ledger = spark.createDataFrame([("x", "a", "id1", 4), ("y", "b", None, 0), ("z", "c", None, None)],
+                                   "album string, artist string, album_id string, precision_match int")
+    row = L.ledger_counts(ledger).collect()[0]
+    assert (row["done"], row["pending"]) == (2, 1)

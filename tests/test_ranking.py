@@ -30,3 +30,12 @@ def test_batches(spark):
     assert [(r["batch"], r["n"]) for r in out] == [(0, 20), (1, 20), (2, 5)]
     assert out[2]["ids"] == ",".join(f"id{i}" for i in range(40, 45))
     assert F is not None
+
+
+def test_position_with_sparse_ids_and_wide_blocks(spark):
+    # Ids spaced a million apart, like the ords of unnested responses.
+    rows = [(i * 1_000_000 + j, f"s{i}-{j}") for i in range(50) for j in (0, 3, 7)]
+    df = spark.createDataFrame(rows, "ord bigint, song string")
+    got = {r["song"]: r["seq"] for r in position(df, [], "ord", name="seq", block=1_000_000 * 8).collect()}
+    want = {s: k for k, (_, s) in enumerate(sorted(rows))}
+    assert got == want
