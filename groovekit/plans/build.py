@@ -198,28 +198,41 @@ class AlbumBuild:
     def _chart_order(self, ledger_rows: DataFrame) -> DataFrame:
         return ledger_rows.join(self.clean_charts.select("artist", "album", "date", "ord"), ["artist", "album"])
 
-    @cached_property
-    def clean_albums(self) -> DataFrame:
+    def _clean_albums(self, clean_tracks: DataFrame) -> DataFrame:
         """First complete ledger row per album_id in chart (date, ord) order,
         matched at score 3 or more, with its listed and clean track counts."""
         rows = self._chart_order(drop_incomplete(self.ledger))
         first = keep_one(rows, ["album_id"], ["date", "ord"], keep="first")
         first = first.where(F.col("precision_match") >= DATASET_SCORE)
         num_tracks = self.first_listings.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_tracks"))
-        num_features = self.clean_tracks.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_features"))
+        num_features = clean_tracks.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_features"))
         return first.join(num_tracks, "album_id").join(num_features, "album_id").select(
             "album_id", "album", "artist", "spotify_album", "spotify_artist", "precision_match",
             "num_tracks", "num_features",
         )
 
+    @cached_property
+    def clean_albums(self) -> DataFrame:
+        return self._clean_albums(self.clean_tracks)
+
     # Features ----------------------------------------------------------------
+    @cached_property
+    def stored_clean_tracks(self) -> DataFrame:
+        """Clean tracks checkpointed to the shared checkpoint folder.  The
+        feature stages read them twice (album track counts and the padded
+        sequences); from the checkpoint, the track and audio payloads are
+        parsed once per job."""
+        work_root(self.spark)
+        return self.clean_tracks.checkpoint(eager=True)
+
     @cached_property
     def _album_rows(self) -> DataFrame:
         """Clean albums with their chart row.  It feeds both the vocabulary (an
         action) and the album features, so it is checkpointed to the shared
         checkpoint folder: the build up to here runs once per job."""
         work_root(self.spark)
-        rows = self.clean_albums.select("album_id", "artist", "album").join(self.clean_charts, ["artist", "album"])
+        albums = self._clean_albums(self.stored_clean_tracks)
+        rows = albums.select("album_id", "artist", "album").join(self.clean_charts, ["artist", "album"])
         return rows.checkpoint(eager=True)
 
     @cached_property
@@ -237,7 +250,7 @@ class AlbumBuild:
 
     @cached_property
     def scaled_tracks(self) -> DataFrame:
-        return self.clean_tracks.withColumns(R.scale_audio())
+        return self.stored_clean_tracks.withColumns(R.scale_audio())
 
     def sequences(self, fill: str = "repeat") -> DataFrame:
         return Q.album_sequences(self.scaled_tracks, Q.SEQUENCE_LENGTH, fill)
