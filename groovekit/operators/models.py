@@ -11,8 +11,8 @@ import time
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
-    OneVsRest, RandomForestClassifier,
+    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
+    NaiveBayes, OneVsRest, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import MinMaxScaler
@@ -122,17 +122,24 @@ def feature_importance(ovr_model, names: list[str]) -> list[tuple[str, float]]:
 
 
 def leaderboard_estimators(seed: int = SEED) -> dict[str, Estimator]:
-    """Default classifiers compared on one split."""
+    """Default classifiers compared on one split (the linear SVM is binary in
+    MLlib, so it runs one-vs-rest over the six classes)."""
     return {
         "LogisticRegression": LogisticRegression(family="multinomial"),
         "DecisionTreeClassifier": DecisionTreeClassifier(seed=seed),
         "RandomForestClassifier": RandomForestClassifier(seed=seed),
         "NaiveBayes": NaiveBayes(),
+        "LinearSVC": OneVsRest(classifier=LinearSVC(), parallelism=NUM_CLASSES),
     }
 
 
 def score_table(preds: DataFrame) -> dict[str, float]:
-    """Accuracy, balanced accuracy (mean recall over classes present) and weighted F1."""
+    """Accuracy, balanced accuracy (mean recall over classes present) and weighted F1.
+
+    The (label, prediction) pairs are checkpointed first, so the three scores
+    read them instead of re-running the model (a one-vs-rest model runs one
+    pass per class)."""
+    preds = preds.select("label", "prediction").checkpoint(eager=True)
     ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
     acc = ev.evaluate(preds, {ev.metricName: "accuracy"})
     f1 = ev.evaluate(preds, {ev.metricName: "f1"})
