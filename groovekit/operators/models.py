@@ -148,6 +148,29 @@ def score_table(preds: DataFrame) -> dict[str, float]:
     return {"accuracy": acc, "balanced_accuracy": float(bal) if bal is not None else 0.0, "weighted_f1": f1}
 
 
+def _present_classes(train: DataFrame) -> list[float]:
+    """Distinct labels of a training side (at most ``NUM_CLASSES`` values)."""
+    return sorted(r["label"] for r in train.select("label").distinct().limit(NUM_CLASSES + 1).collect())
+
+
+def fit_on_present_classes(est: Estimator, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit ``est`` on the classes present in ``train`` and predict ``test``.
+
+    One-vs-rest over binary learners needs both labels in every binary
+    problem, so a class missing from the training side would stop the fit.
+    Labels are indexed densely over the present classes and predictions are
+    mapped back; with a single present class every prediction is that class.
+    """
+    present = _present_classes(train)
+    if len(present) < 2:
+        return test.withColumn("prediction", F.lit(present[0] if present else None).cast("double"))
+    classes = F.array(*[F.lit(float(c)) for c in present])
+    dense = (F.array_position(classes, F.col("label")) - 1).cast("double")
+    model = est.fit(train.withColumn("label", dense))
+    out = model.transform(test)
+    return out.withColumn("prediction", F.element_at(classes, F.col("prediction").cast("int") + 1))
+
+
 def fit_leaderboard(train: DataFrame, test: DataFrame, seed: int = SEED) -> list[tuple]:
     """Fit each default classifier and score it on the same test rows."""
     rows = []
@@ -160,8 +183,13 @@ def fit_leaderboard(train: DataFrame, test: DataFrame, seed: int = SEED) -> list
             te = te.withColumn("features", array_to_vector(F.transform(
                 vector_to_array("features"), lambda x: F.greatest(x, F.lit(0.0)))))
         t = time.time()
-        model = est.fit(tr)
-        secs = time.time() - t
-        s = score_table(model.transform(te))
+        if isinstance(est, OneVsRest):
+            preds = fit_on_present_classes(est, tr, te)
+            secs = time.time() - t
+        else:
+            model = est.fit(tr)
+            secs = time.time() - t
+            preds = model.transform(te)
+        s = score_table(preds)
         rows.append((name, s["accuracy"], s["balanced_accuracy"], s["weighted_f1"], secs))
     return rows
