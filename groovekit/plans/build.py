@@ -321,5 +321,19 @@ class AlbumBuild:
     def lyrics_corpus(self) -> DataFrame:
         return P.ingest_lyrics(self.checked_lyrics, self.lyrics_albums)
 
+    @cached_property
+    def stored_lyrics_albums(self) -> DataFrame:
+        """Well-matched albums checkpointed to the shared checkpoint folder, for
+        jobs that read them several times (documents, coverage, corpus)."""
+        work_root(self.spark)
+        return self.lyrics_albums.checkpoint(eager=True)
+
+    @cached_property
+    def stored_lyrics_corpus(self) -> DataFrame:
+        """The lyrics corpus of the checkpointed albums, itself checkpointed:
+        the lyrics payloads are parsed once per job."""
+        work_root(self.spark)
+        return P.ingest_lyrics(self.checked_lyrics, self.stored_lyrics_albums).checkpoint(eager=True)
+
     def ledger_rows(self) -> DataFrame:
         return self.ledger.select(*LEDGER_COLUMNS)

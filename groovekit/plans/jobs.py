@@ -352,8 +352,8 @@ def lyrics_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lyrics_stats(b: AlbumBuild) -> DataFrame:
     """Kept lyric tracks per looked-up album, 0 when none."""
-    looked = b.lyrics_albums.join(b.lyrics_responses.select("album_id").distinct(), "album_id", "left_semi")
-    kept = b.lyrics_corpus.groupBy(F.col("spotify_id").alias("album_id")).agg(
+    looked = b.stored_lyrics_albums.join(b.lyrics_responses.select("album_id").distinct(), "album_id", "left_semi")
+    kept = b.stored_lyrics_corpus.groupBy(F.col("spotify_id").alias("album_id")).agg(
         F.count(F.lit(1)).alias("number_of_fetched_lyrics"))
     return looked.join(kept, "album_id", "left").select(
         "album_id", F.col("lookup_album").alias("spotify_album"), F.col("lookup_artist").alias("spotify_artist"),
@@ -365,10 +365,10 @@ def write_lyrics_corpus(b: AlbumBuild, out_dir: str, done: DataFrame | None = No
     """Write the per-album lyrics documents and lyrics_stats.  Albums already in
     ``done`` (an earlier lyrics_stats) are skipped, so a restart appends only
     the albums that were not finished."""
-    albums = b.lyrics_albums
+    albums = b.stored_lyrics_albums
     if done is not None:
         albums = albums.join(done.select("album_id"), "album_id", "left_anti")
-    corpus = b.lyrics_corpus.join(albums.select(F.col("album_id").alias("spotify_id")), "spotify_id", "left_semi")
+    corpus = b.stored_lyrics_corpus.join(albums.select(F.col("album_id").alias("spotify_id")), "spotify_id", "left_semi")
     write_table(album_lyrics_documents(corpus, albums), os.path.join(out_dir, "album_lyrics"), mode="append",
                 fmt="json")
     stats = lyrics_stats(b).join(albums.select("album_id"), "album_id", "left_semi")
@@ -380,7 +380,7 @@ def lyrics_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = AlbumBuild(spark, tables_dir)
     run = new_run_dir(spark, "lyrics")
     write_lyrics_corpus(b, run)
-    return b.lyrics_corpus.select(
+    return b.stored_lyrics_corpus.select(
         "spotify_id", "genius_id", "song_id", "song_name", "song_number", "lyrics", "lyrics_state", "language"
     )
 
