@@ -225,14 +225,19 @@ class AlbumBuild:
         work_root(self.spark)
         return self.clean_tracks.checkpoint(eager=True)
 
+    @cached_property
+    def feature_albums(self) -> DataFrame:
+        """Clean albums as the feature stages read them: counted from the
+        checkpointed clean tracks."""
+        return self._clean_albums(self.stored_clean_tracks)
+
     @cached_property
     def _album_rows(self) -> DataFrame:
         """Clean albums with their chart row.  It feeds both the vocabulary (an
         action) and the album features, so it is checkpointed to the shared
         checkpoint folder: the build up to here runs once per job."""
         work_root(self.spark)
-        albums = self._clean_albums(self.stored_clean_tracks)
-        rows = albums.select("album_id", "artist", "album").join(self.clean_charts, ["artist", "album"])
+        rows = self.feature_albums.select("album_id", "artist", "album").join(self.clean_charts, ["artist", "album"])
         return rows.checkpoint(eager=True)
 
     @cached_property

@@ -76,6 +76,16 @@ class StoredBuild(AlbumBuild):
     def clean_albums(self) -> DataFrame:
         return self._stored("clean_albums", lambda: AlbumBuild.clean_albums.func(self))
 
+    @cached_property
+    def stored_clean_tracks(self) -> DataFrame:
+        """Clean tracks are already a written stage here."""
+        return self.clean_tracks
+
+    @cached_property
+    def feature_albums(self) -> DataFrame:
+        """The written clean albums stage."""
+        return self.clean_albums
+
     @cached_property
     def vocabulary(self) -> list[str]:
         path = os.path.join(self.store_dir, "album_features_names")
