@@ -69,24 +69,31 @@ def repair_audio(tempo_min: float = TEMPO_MIN, tempo_max: float = TEMPO_MAX,
     }
 
 
+def audio_keep_tests(duration_min: int = DURATION_MIN, loudness_floor: float = LOUDNESS_FLOOR,
+                     speechiness_max: float = SPEECHINESS_MAX) -> dict[str, Column]:
+    """The twelve range tests of a clean audio row, by column (tempo is repaired
+    into range and has none)."""
+    c = F.col
+    tests = {"danceability": (c("danceability") > 0.0) & (c("danceability") < 1.0)}
+    for n in ("energy", "acousticness", "instrumentalness", "liveness", "valence"):
+        tests[n] = c(n).between(0.0, 1.0)
+    tests.update({
+        "key": c("key").between(0, 11),
+        "loudness": (c("loudness") >= loudness_floor) & (c("loudness") < 0.0),
+        "mode": c("mode").isin(0, 1),
+        "speechiness": (c("speechiness") > 0.0) & (c("speechiness") < speechiness_max),
+        "duration_ms": c("duration_ms") >= duration_min,
+        "time_signature": c("time_signature").between(3, 7),
+    })
+    return tests
+
+
 def keep_audio(duration_min: int = DURATION_MIN, loudness_floor: float = LOUDNESS_FLOOR,
                speechiness_max: float = SPEECHINESS_MAX) -> Column:
-    """The twelve range tests a clean audio row passes (tempo always passes)."""
-    c = F.col
-    unit = [c(n).between(0.0, 1.0) for n in ("energy", "acousticness", "instrumentalness", "liveness", "valence")]
-    tests = [
-        (c("danceability") > 0.0) & (c("danceability") < 1.0),
-        *unit,
-        c("key").between(0, 11),
-        (c("loudness") >= loudness_floor) & (c("loudness") < 0.0),
-        c("mode").isin(0, 1),
-        (c("speechiness") > 0.0) & (c("speechiness") < speechiness_max),
-        c("duration_ms") >= duration_min,
-        c("time_signature").between(3, 7),
-    ]
-    out = tests[0]
-    for t in tests[1:]:
-        out = out & t
+    """True when a row passes all twelve range tests."""
+    out = None
+    for t in audio_keep_tests(duration_min, loudness_floor, speechiness_max).values():
+        out = t if out is None else out & t
     return out
 
 

@@ -13,7 +13,7 @@ from groovekit.functions import rules as R
 from groovekit.operators import genres as G
 from groovekit.operators import profiling as X
 from groovekit.operators.ranking import position
-from groovekit.plans.build import DATASET_SCORE, AlbumBuild
+from groovekit.plans.build import DATASET_SCORE, AlbumBuild, repaired_audio
 from groovekit.schemas import AUDIO
 
 RAW_COLUMNS = ["artist", "album", "date", "rating", "ratings_number", "genres"]
@@ -227,3 +227,18 @@ def approx_top_genres(spark: SparkSession, tables_dir: str, k: int = TOP_GENRES)
     tags = charts.select(F.explode(F.array_distinct("genres")).alias("genre"))
     top = tags.agg(F.expr(f"approx_top_k(genre, {k}, 10000)").alias("t"))
     return top.select(F.inline("t")).select(F.col("item").alias("genre"), F.col("count").cast("bigint").alias("albums"))
+
+
+def audio_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs each audio range test removes: every song's first complete record,
+    rounded and repaired, checked against each of the twelve tests and against
+    all of them at once (rule ``any``), with the share of records failing."""
+    records = repaired_audio(AlbumBuild(spark, tables_dir).audio)
+    rules = [F.struct(F.lit(name).alias("rule"), F.count_if(~test).alias("failing"))
+             for name, test in R.audio_keep_tests().items()]
+    rules.append(F.struct(F.lit("any").alias("rule"), F.count_if(~R.keep_audio()).alias("failing")))
+    row = records.agg(F.count(F.lit(1)).alias("records"), F.array(*rules).alias("r"))
+    return row.select("records", F.inline("r")).select(
+        "rule", "records", F.col("failing").cast("bigint").alias("failing"),
+        F.try_divide(F.col("failing").cast("double"), F.col("records").cast("double")).alias("share"),
+    )

@@ -92,13 +92,17 @@ def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_v
     )
 
 
-def clean_audio(audio: DataFrame) -> DataFrame:
-    """First complete record per song, rounded, repaired and range-checked."""
+def repaired_audio(audio: DataFrame) -> DataFrame:
+    """First complete record per song, rounded and repaired (not yet range-checked)."""
     df = keep_one(drop_incomplete(audio), ["song_id"], ["ord"], keep="first")
     doubles = [c for c, t in df.dtypes if t == "double"]
     df = df.withColumns({c: R.round4(F.col(c)) for c in doubles})
-    df = df.withColumns(R.repair_audio())
-    return df.where(R.keep_audio())
+    return df.withColumns(R.repair_audio())
+
+
+def clean_audio(audio: DataFrame) -> DataFrame:
+    """First complete record per song, rounded, repaired and range-checked."""
+    return repaired_audio(audio).where(R.keep_audio())
 
 
 def clean_tracks(tracks: DataFrame, audio: DataFrame, min_tracks: int = MIN_TRACKS,

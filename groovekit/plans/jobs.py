@@ -200,6 +200,16 @@ def compare_match_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.compare_snapshots(first, updated.drop("settled_before"))
 
 
+def match_ledger_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Done (scored) and pending ledger rows of the first snapshot (responses
+    landed before the cutoff) and of the updated one, as a restart reports them."""
+    first, updated = _resume(spark, tables_dir)
+    return (
+        L.ledger_counts(first).select(F.lit("first").alias("snapshot"), "done", "pending")
+        .unionByName(L.ledger_counts(updated).select(F.lit("updated").alias("snapshot"), "done", "pending"))
+    )
+
+
 # Tracks and albums ----------------------------------------------------------
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 16 valid tracks per album that has at least 4."""

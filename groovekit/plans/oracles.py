@@ -26,7 +26,8 @@ QUERIES = (
     "track_features", "track_features_mean_fill", "album_features", "usable_albums_by_class", "audio_box_stats",
     "lyrics_language_profile", "genres_by_decade", "audio_profile_by_class", "album_profile", "dataset_flat",
     "dataset_aggregated", "dataset_single", "stream_audio_ingest", "stream_latest_charts", "stream_lyrics_coverage",
-    "resume_album_matching", "compare_match_snapshots", "read_training_set",
+    "resume_album_matching", "compare_match_snapshots", "read_training_set", "audio_rule_audit",
+    "match_ledger_counts",
 )
 NAMED = {"ingest_chart_entries": "raw_charts", "charts_csv_round_trip": "clean_charts",
          "stream_match_ledger": "match_albums",

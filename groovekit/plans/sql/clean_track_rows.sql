@@ -1,21 +1,8 @@
 -- Clean tracks with the audio ord. First complete audio record per song, rounded half to even, repaired and range-checked, joined to the
 -- first listing per song; albums with at least 4 such songs keep the 16 with the largest song numbers.
 WITH tr AS ({ingest_album_tracks}),
-au AS ({ingest_audio_features}),
 l AS (SELECT * FROM tr QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY ord) = 1),
-a0 AS (SELECT * FROM au
-       WHERE song_id IS NOT NULL AND danceability IS NOT NULL AND energy IS NOT NULL AND key IS NOT NULL
-         AND loudness IS NOT NULL AND mode IS NOT NULL AND speechiness IS NOT NULL AND acousticness IS NOT NULL
-         AND instrumentalness IS NOT NULL AND liveness IS NOT NULL AND valence IS NOT NULL AND tempo IS NOT NULL
-         AND duration_ms IS NOT NULL AND time_signature IS NOT NULL
-       QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY ord) = 1),
-a1 AS (SELECT ord, song_id, round_even(danceability, 4) AS danceability, round_even(energy, 4) AS energy, key,
-              round_even(loudness, 4) AS loudness, mode, round_even(speechiness, 4) AS speechiness,
-              round_even(acousticness, 4) AS acousticness, round_even(instrumentalness, 4) AS instrumentalness,
-              round_even(liveness, 4) AS liveness, round_even(valence, 4) AS valence,
-              least(greatest(round_even(tempo, 4), 45.0), 220.0) AS tempo, least(duration_ms, 600000) AS duration_ms,
-              CASE WHEN time_signature < 3 THEN 4 ELSE time_signature END AS time_signature
-       FROM a0),
+a1 AS ({repaired_audio}),
 a2 AS (SELECT * FROM a1
        WHERE danceability > 0 AND danceability < 1 AND energy BETWEEN 0 AND 1 AND acousticness BETWEEN 0 AND 1
          AND instrumentalness BETWEEN 0 AND 1 AND liveness BETWEEN 0 AND 1 AND valence BETWEEN 0 AND 1
