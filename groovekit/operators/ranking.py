@@ -2,13 +2,12 @@
 
 A global position (0, 1, 2, ... in a sort order) is usually written as
 ``row_number()`` over an unpartitioned window, which moves every row into one
-task.  ``position`` instead cuts the order into blocks (the sort prefix plus
-``unique // block``), counts each block with a partial aggregate, turns the
-counts into offsets over the small block table, and numbers rows inside their
-block.  No task ever holds more than one block.  ``block`` is a span of
-``unique`` values: for dense ids the default gives blocks of at most 65,536
-rows; sparse ids need a wider span, or the block table grows towards one row
-per input row.
+task.  ``position`` instead sorts the rows with Spark's range-partitioned sort,
+records each row's partition and its index inside the partition, and
+checkpoints that, so the numbering is fixed even if a task is run again.  The
+rows per partition (one small row per partition) give each partition's offset,
+which is joined back.  No task holds more than its range partition, however
+the sort keys are distributed.
 """
 
 from __future__ import annotations
@@ -16,34 +15,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 1 << 16
+from groovekit.config import work_root
 
+# monotonically_increasing_id() keeps the row index inside a partition in its low 33 bits.
+_ROW_BITS = 33
 
-def position(df: DataFrame, order_by: list[str], unique: str, name: str = "pos", start: int = 0,
-             block: int = DEFAULT_BLOCK) -> DataFrame:
+
+def position(df: DataFrame, order_by: list[str], unique: str, name: str = "pos", start: int = 0) -> DataFrame:
     """Add ``name``: the position of each row in ascending (``order_by``, ``unique``)
     order, counted from ``start`` without gaps.
 
-    ``unique`` must be an integral column with a distinct value per row.
-    Nulls in ``order_by`` sort first, as in an ascending Spark sort.
+    ``unique`` must be distinct per row, so the order is total.  Nulls in
+    ``order_by`` sort first, as in an ascending Spark sort.  The sorted rows
+    are checkpointed to ``spark.checkpoint.dir``.
     """
-    blk = "_pos_block"
-    keys = list(order_by) + [blk]
-    with_blk = df.withColumn(blk, F.floor(F.col(unique) / F.lit(block)))
-    counts = with_blk.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off",
+    spark = df.sparkSession
+    work_root(spark)
+    pid = F.spark_partition_id()
+    ranked = df.orderBy(*[F.col(c).asc() for c in order_by], F.col(unique).asc()).select(
+        "*", pid.alias("_pos_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _ROW_BITS)).alias("_pos_row"),
+    ).checkpoint(eager=True)
+    sizes = ranked.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pos_part",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).drop("_n")
-    cond = None
-    for k in keys:
-        c = with_blk[k].eqNullSafe(offsets[k])
-        cond = c if cond is None else cond & c
-    joined = with_blk.join(offsets, cond, "inner").select(with_blk["*"], offsets["_off"])
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(unique)))
-    return joined.withColumn(name, (F.col("_off") + within - 1 + start).cast("bigint")).drop(blk, "_off")
+            F.sum("_n").over(Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_pos_off"),
+    )
+    # One row per partition of the sort: a bounded table, so it is broadcast.
+    joined = ranked.join(F.broadcast(offsets), "_pos_part")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_pos_off") + F.col("_pos_row") + F.lit(start)).cast("bigint").alias(name),
+    )
 
 
 def top_n(df: DataFrame, key: str, n: int, order_by: list) -> DataFrame:

@@ -161,11 +161,6 @@ def quarantine(checked: DataFrame) -> DataFrame:
 # (response_id, element position, nested position).
 _POS_LIMIT = 1000
 ORD_PER_RESPONSE = _POS_LIMIT * _POS_LIMIT
-# Such ords are sparse: one response fills a few hundred of its million values.
-# Numbering rows in ord order cuts the ord range into blocks (see
-# ``operators.ranking.position``); a block spanning 256 responses holds about
-# as many rows as 65,536 consecutive dense ids.
-ORD_BLOCK = ORD_PER_RESPONSE * 256
 
 
 def _bounded(pos: Column, limit: int, what: str) -> Column:
