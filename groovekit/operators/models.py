@@ -55,14 +55,17 @@ def boosted_trees(depth: int = 5, rate: float = 0.1, rounds: int = 200, seed: in
 
 
 def feedforward(layers: tuple[int, ...] = (256, 128, 64, 32), iters: int = 100, rate: float = 0.001,
-                batch: int = 8196, activation: bool = False, seed: int = SEED,
+                batch: int = 8196, activation: bool = False, seed: int = SEED, l2: float = 0.01,
                 num_features: int | None = None, num_classes: int = NUM_CLASSES) -> Estimator:
     """The dense classifier.  Without activations a stack of dense layers is one
     linear map, so it is fitted as a multinomial linear model (cross-entropy
-    loss).  With ``activation=True`` the layered network with sigmoid units is
-    fitted by gradient descent instead."""
+    loss).  A small L2 term (``l2``) stands in for the few small steps of the
+    layered training: on separable training rows an unpenalised fit has no
+    finite optimum and its weights grow until the iteration cap.  With
+    ``activation=True`` the layered network with sigmoid units is fitted by
+    gradient descent instead."""
     if not activation:
-        return LogisticRegression(family="multinomial", maxIter=iters, regParam=0.0)
+        return LogisticRegression(family="multinomial", maxIter=iters, regParam=l2)
     if num_features is None:
         raise ValueError("num_features is needed for the layered network")
     return MultilayerPerceptronClassifier(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -49,3 +51,19 @@ def test_one_vs_rest_fits_on_classes_present(spark):
     one = df.where(F.col("label") == 1.0)
     assert {r["prediction"] for r in M.fit_on_present_classes(OneVsRest(classifier=LinearSVC()), one, df)
             .collect()} == {1.0}
+
+
+def test_feedforward_beats_baseline_and_repeats(spark, data_dir):
+    from groovekit.plans import jobs
+
+    # sf0.1: its test side holds about 300 albums; at sf0.01 it holds 32, too few to compare two classifiers.
+    tables = os.path.join(data_dir, "sf0.1")
+    preds = {r["album_id"]: (r["rating"], r["predicted"]) for r in jobs.train_feedforward(spark, tables).collect()}
+    base = {r["album_id"]: (r["rating"], r["predicted"]) for r in jobs.random_baseline(spark, tables).collect()}
+    assert preds and preds.keys() == base.keys()
+    assert all(0 <= p <= 5 for _, p in preds.values())
+    acc = sum(r == p for r, p in preds.values()) / len(preds)
+    acc_base = sum(r == p for r, p in base.values()) / len(base)
+    assert acc >= acc_base
+    again = {r["album_id"]: (r["rating"], r["predicted"]) for r in jobs.train_feedforward(spark, tables).collect()}
+    assert again == preds
