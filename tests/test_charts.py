@@ -71,3 +71,28 @@ def test_csv_round_trip_keeps_odd_names(spark):
     write_csv(df, path)
     back = read_csv(spark, path, S.CLEAN_CHARTS)
     assert sorted(back.collect(), key=lambda r: r["ord"]) == sorted(df.collect(), key=lambda r: r["ord"])
+
+
+def test_csv_sink_refuses_existing_target_and_checks_header(spark):
+    import pytest
+
+    from groovekit.sources.tables import SchemaMismatch, check_columns
+
+    # Invented rows, one per write.
+    first = spark.createDataFrame([("A", "B", 1, dt.date(1990, 1, 1), 3.0, 50, ["rock"])], S.CLEAN_CHARTS)
+    second = spark.createDataFrame([("C", "D", 2, dt.date(1991, 1, 1), 4.0, 60, ["pop"])], S.CLEAN_CHARTS)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "charts.csv")
+    write_csv(first, path)
+    with pytest.raises(FileExistsError):
+        write_csv(second, path)
+    write_csv(second, path, mode="overwrite")
+    assert [r["artist"] for r in read_csv(spark, path, S.CLEAN_CHARTS).collect()] == ["C"]
+    wrong = S.CLEAN_CHARTS.fields[1:] + S.CLEAN_CHARTS.fields[:1]
+    with pytest.raises(SchemaMismatch):
+        read_csv(spark, path, type(S.CLEAN_CHARTS)(wrong))
+    check_columns(["b", "a"], ["a", "b"], "same_set")
+    check_columns(["a", "b", "c"], ["a", "b"], "subset")
+    with pytest.raises(SchemaMismatch):
+        check_columns(["b", "a"], ["a", "b"], "ordered")
+    with pytest.raises(SchemaMismatch):
+        check_columns(["a"], ["a", "b"], "subset")
