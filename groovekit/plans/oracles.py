@@ -13,7 +13,7 @@ import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
-MAX_DEPTH = 10
+MAX_DEPTH = 32
 QUERIES = (
     "clean_charts", "null_profile", "distinct_profile", "duplicate_report", "rating_quantiles",
     "rating_rank_curve", "trim_low_tail", "genre_rating_summary", "ascii_profile", "prune_rare_genres",
@@ -27,7 +27,7 @@ QUERIES = (
     "lyrics_language_profile", "genres_by_decade", "audio_profile_by_class", "album_profile", "dataset_flat",
     "dataset_aggregated", "dataset_single", "stream_audio_ingest", "stream_latest_charts", "stream_lyrics_coverage",
     "resume_album_matching", "compare_match_snapshots", "read_training_set", "audio_rule_audit",
-    "match_ledger_counts",
+    "match_ledger_counts", "train_test_split", "random_baseline", "prediction_accuracy", "confusion_matrix",
 )
 NAMED = {"ingest_chart_entries": "raw_charts", "charts_csv_round_trip": "clean_charts",
          "stream_match_ledger": "match_albums",
