@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from groovekit.llm.components import components, stored
 from groovekit.llm.vectors import matrix, usable
 
-SHARED = 12.0  # filters that a pair at the lowest cosine shares on average; it is missed if it shares none
+CODES = 4  # independent codes; the filters of one code are related, so a pair can miss them together
+SHARED = 6.0  # filters of a code that a pair at the lowest cosine shares on average
 
 
 def cap_share(height: np.ndarray, dims: int) -> np.ndarray:
@@ -41,7 +42,7 @@ class CapFilters:
     height: float
 
     @classmethod
-    def fitting(cls, dims: int, n: int, cosine: float, seed: int = 11) -> CapFilters:
+    def fitting(cls, dims: int, n: int, cosine: float, seed: int) -> CapFilters:
         """Caps that one in ``n`` random vectors falls into, and enough of them for SHARED."""
         rng = np.random.default_rng(seed)
         dims = max(dims, 3)
@@ -82,13 +83,15 @@ class CapFilters:
 def near_vector_links(distinct: DataFrame, cosine: float) -> DataFrame:
     """Pairs (a, b) of ``node`` whose ``vector`` have at least the cosine."""
     n, dims = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    filters = CapFilters.fitting(dims or 1, n, cosine)
-    width = len(filters.rotation)
+    codes = [CapFilters.fitting(dims or 1, n, cosine, seed) for seed in range(CODES)]
+    width = len(codes[0].rotation)
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = matrix(batch.column(1), width)
-            found = list(filters.passed(x / np.linalg.norm(x, axis=1, keepdims=True)))
+            units = x / np.linalg.norm(x, axis=1, keepdims=True)
+            numbered = [[f * CODES + k for f in code.passed(units)] for k, code in enumerate(codes)]
+            found = [np.concatenate(f) for f in zip(*numbered)]
             nodes = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate([*found, np.zeros(0, np.int64)]), pa.int64())], ["node", "filter"])
 
