@@ -19,8 +19,8 @@ KEY_PUNCTUATION = ",-~;\"'><`!()[]{}.:?"
 
 # Brackets that mark an artist alias: square brackets and U+2329 / U+232A
 # (written as escapes because normalisation turns them into U+3008 / U+3009).
-ALIAS_OPEN = "[〈"
-ALIAS_CLOSE = "]〉"
+ALIAS_OPEN = "[\u2329"
+ALIAS_CLOSE = "]\u232a"
 
 # Latin letters that do not decompose into a base letter plus marks.
 _SINGLE_FOLDS = {
@@ -60,11 +60,12 @@ _FOLD_SRC, _FOLD_DST = _latin_fold_table()
 
 
 def fold_latin(c: Column) -> Column:
-    """Fold Latin letters with diacritics to ASCII; other scripts stay as they are."""
+    """Fold Latin letters with diacritics to ASCII, whether the mark is part of the character or
+    follows it; other scripts stay as they are."""
     out = F.translate(c, _FOLD_SRC, _FOLD_DST)
     for ch, repl in _MULTI_FOLDS.items():
         out = F.replace(out, F.lit(ch), F.lit(repl))
-    return out
+    return F.regexp_replace(out, r"(?<=[A-Za-z])[\u0300-\u036F]+", "")
 
 
 def _delete_chars(c: Column, chars: str) -> Column:

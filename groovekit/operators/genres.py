@@ -30,7 +30,7 @@ def read_genre_map(spark, path: str) -> dict[str, list[str]]:
     """A JSON object of genre to genres (one document) as a ``main`` rule set."""
     df = spark.read.text(path, wholetext=True)
     parsed = df.select(F.explode(F.from_json("value", "map<string,array<string>>")).alias("genre", "mapped"))
-    return {r["genre"]: list(r["mapped"] or []) for r in parsed.limit(MAX_RULES + 1).collect()}
+    return {r["genre"]: list(r["mapped"] or []) for r in parsed.collect()}
 
 
 def _map_literal(mapping: dict[str, list[str]]) -> Column:

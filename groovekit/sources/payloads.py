@@ -49,9 +49,11 @@ def _reason(status_ok: Column, parse_ok: Column, schema_ok: Column,
 
 
 def _parsed(df: DataFrame, schema) -> DataFrame:
-    return df.withColumn("payload", F.from_json(F.col("body"), schema)).withColumn(
-        "_parse_ok", F.col("body").isNotNull() & F.get_json_object(F.col("body"), "$").isNotNull()
-    )
+    """Adds the typed payload, and whether the body is one JSON document with nothing after it."""
+    document = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    whole = F.try_variant_get(document, "$[0]", "variant").isNotNull() & F.try_variant_get(document, "$[1]", "variant").isNull()
+    payload = F.from_json(F.col("body"), schema, {"allowNonNumericNumbers": "false"})
+    return df.withColumn("payload", payload).withColumn("_parse_ok", F.coalesce(whole, F.lit(False)))
 
 
 def check_search(responses: DataFrame) -> DataFrame:

@@ -126,3 +126,16 @@ def test_lyrics_reasons_and_tracks(spark):
     assert set(kept) == {"t0", "t1"}
     assert kept["t0"]["song_number"] == "0" and kept["t0"]["lyrics"] == "la" and kept["t0"]["language"] == "unknown"
     assert kept["t1"]["song_number"] == "1" and kept["t1"]["language"] == "unknown"
+
+
+def test_trailing_text_and_number_words_are_refused(spark):
+    """Bodies made up for the test: a sound one, one with text after it, two documents, "NaN" as a number."""
+    record = {"id": "s1", "danceability": 0.5, "energy": 0.5, "key": 1, "loudness": -5.0, "mode": 1, "speechiness": 0.1,
+              "acousticness": 0.1, "instrumentalness": 0.1, "liveness": 0.1, "valence": 0.5, "tempo": 120.0,
+              "duration_ms": 1000, "time_signature": 4}
+    good = json.dumps({"audio_features": [record]})
+    words = json.dumps({"audio_features": [record | {"tempo": "NaN"}]})
+    rows = [(k, 200, body) for k, body in enumerate([good, good + " xyz", good + "," + good, words])]
+    df = P.check_audio(spark.createDataFrame(rows, "response_id long, status int, body string"))
+    assert [(r.valid, r.reason) for r in df.orderBy("response_id").collect()] == [
+        (True, None), (False, "parse"), (False, "parse"), (False, "schema")]
