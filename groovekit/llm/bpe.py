@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 # White space as the split pattern knows it: unlike Python's, without the separators 0x1c-0x1f.
-PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+# A plain word before a full stop or comma is a piece of its own, so it is cached once.
+PIECE = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[.,])| ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 CACHED_PIECES = 500_000
 
 
