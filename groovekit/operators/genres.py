@@ -1,36 +1,43 @@
 """Genre rule stages, multi-hot flags and genre frequencies.
 
-The rule table is small and of fixed size, so it is checked against a bound,
+The rule table is written by hand and does not grow with the charts; it is
 collected once and applied as a map literal: every tag is resolved inside the
 row, with no join and no regrouping shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-MAX_RULES = 100_000
-MAX_VOCABULARY = 100_000
 
 
-def rule_maps(rules: DataFrame, max_rules: int = MAX_RULES) -> dict[str, dict[str, list[str]]]:
+def rule_maps(rules: DataFrame) -> dict[str, dict[str, list[str]]]:
     """Rules per stage (``before``, ``main``, ``after``) as dictionaries."""
-    rows = rules.select("stage", "genre", "mapped").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"genre rule table exceeds {max_rules} rows")
+    rows = rules.select("stage", "genre", "mapped").collect()
     out: dict[str, dict[str, list[str]]] = {"before": {}, "main": {}, "after": {}}
     for r in rows:
         out.setdefault(r["stage"], {})[r["genre"]] = list(r["mapped"] or [])
     return out
 
 
-def read_genre_map(spark, path: str) -> dict[str, list[str]]:
-    """A JSON object of genre to genres (one document) as a ``main`` rule set."""
-    df = spark.read.text(path, wholetext=True)
-    parsed = df.select(F.explode(F.from_json("value", "map<string,array<string>>")).alias("genre", "mapped"))
-    return {r["genre"]: list(r["mapped"] or []) for r in parsed.collect()}
+def write_genre_map(rules: DataFrame, path: str) -> None:
+    """The ``main`` rules as one JSON object, genre to genres; the last rule of a repeated genre stands."""
+    last = rules.where(F.col("stage") == "main").groupBy("genre").agg(F.max_by("mapped", "rule_id").alias("mapped"))
+    document = F.to_json(F.map_from_entries(F.collect_list(F.struct("genre", "mapped"))))
+    last.agg(document.alias("value")).write.text(path)
+
+
+def genre_map_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Every entry of a genre map, a JSON object of genre to genres: ``genre`` and ``mapped``."""
+    text = spark.read.text(path, wholetext=True)
+    return text.select(F.explode(F.from_json("value", "map<string,array<string>>")).alias("genre", "mapped"))
+
+
+def read_genre_map(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """A genre map as a ``main`` rule set."""
+    return {r["genre"]: list(r["mapped"] or []) for r in genre_map_entries(spark, path).collect()}
 
 
 def _map_literal(mapping: dict[str, list[str]]) -> Column:
@@ -81,18 +88,13 @@ def map_genres(tags: Column, maps: dict[str, dict[str, list[str]]], staged: bool
     return finish(map_through(F.transform(tags, lambda t: F.lower(t)), maps.get("main", {})))
 
 
-def vocabulary(df: DataFrame, col: str, max_size: int = MAX_VOCABULARY) -> list[str]:
-    """Sorted distinct genres of an array column, checked against a bound.
+def vocabulary(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct genres of an array column: the names of the flags in a dense layout.
 
-    The distinct step runs as a partial aggregate, so only one row per genre
+    Genres come from the rule table, so there are no more than it names.  The distinct step runs as a partial aggregate, so only one row per genre
     and partition reaches the driver.
     """
-    rows = (
-        df.select(F.explode(F.col(col)).alias("g")).where(F.col("g").isNotNull())
-        .distinct().limit(max_size + 1).collect()
-    )
-    if len(rows) > max_size:
-        raise ValueError(f"genre vocabulary exceeds {max_size} entries")
+    rows = df.select(F.explode(F.col(col)).alias("g")).where(F.col("g").isNotNull()).distinct().collect()
     return sorted(r["g"] for r in rows)
 
 

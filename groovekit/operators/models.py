@@ -117,9 +117,7 @@ def feature_importance(ovr_model, names: list[str]) -> list[tuple[str, float]]:
     n = len(names)
     total = [0.0] * n
     for m in ovr_model.models:
-        imp = m.featureImportances.toArray()
-        for i in range(min(n, len(imp))):
-            total[i] += float(imp[i])
+        total = [t + float(i) for t, i in zip(total, m.featureImportances.toArray(), strict=True)]
     s = sum(total)
     return [(names[i], (total[i] / s) if s > 0 else 0.0) for i in range(n)]
 

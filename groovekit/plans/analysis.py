@@ -6,14 +6,17 @@ from ``AlbumBuild``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from groovekit.config import new_run_dir
 from groovekit.functions import rules as R
 from groovekit.operators import genres as G
 from groovekit.operators import profiling as X
 from groovekit.operators.ranking import position
-from groovekit.plans.build import DATASET_SCORE, AlbumBuild, repaired_audio
+from groovekit.plans.build import DATASET_SCORE, MAX_PAGE, AlbumBuild, complete_line, repaired_audio
 from groovekit.schemas import AUDIO
 
 RAW_COLUMNS = ["artist", "album", "date", "rating", "ratings_number", "genres"]
@@ -87,13 +90,9 @@ def genre_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prune_rare_genres(spark: SparkSession, tables_dir: str, min_count: int = RARE_GENRE_MIN) -> DataFrame:
     """Clean chart albums with their genres held by at least 5 albums; albums left with none are dropped."""
     charts = AlbumBuild(spark, tables_dir).clean_charts
-    counts = G.genre_counts(charts, "genres")
-    frequent = [r["genre"] for r in counts.where(F.col("albums") >= min_count).limit(G.MAX_VOCABULARY + 1).collect()]
-    if len(frequent) > G.MAX_VOCABULARY:
-        raise ValueError("genre vocabulary too large")
-    keep = F.array(*[F.lit(g) for g in sorted(frequent)]) if frequent else F.array().cast("array<string>")
-    pruned = charts.select("artist", "album", F.array_sort(F.array_intersect(F.col("genres"), keep)).alias("genres"))
-    return pruned.where(F.size("genres") > 0)
+    frequent = G.genre_counts(charts, "genres").where(F.col("albums") >= min_count).select("genre")
+    tags = charts.select("artist", "album", F.explode("genres").alias("genre")).join(frequent, "genre")
+    return tags.groupBy("artist", "album").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
 
 
 def genres_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def genres_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def album_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares of clean albums by decade, artist count and track-count bucket."""
     b = AlbumBuild(spark, tables_dir)
-    j = b.clean_albums.join(b.album_features.select("album_id", "decade"), "album_id")
+    j = b.feature_albums.join(b.album_features.select("album_id", "decade"), "album_id")
     n_artists = F.regexp_count(F.col("spotify_artist"), F.lit("[/,]")) + 1
     t = F.col("num_tracks")
     tracks = (
@@ -124,8 +123,8 @@ def album_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("tracks").alias("dimension"), tracks.alias("bucket")),
     )).alias("d")).select("d.*")
     counts = dims.groupBy("dimension", "bucket").agg(F.count(F.lit(1)).alias("albums"))
-    total = j.count()
-    return counts.withColumn("share", F.col("albums") / F.lit(float(total)) if total else F.lit(None).cast("double"))
+    # Every album has one bucket per dimension.
+    return counts.withColumn("share", F.col("albums") / F.sum("albums").over(Window.partitionBy("dimension")))
 
 
 def _rank_curve(b: AlbumBuild) -> DataFrame:
@@ -160,6 +159,54 @@ def half_star_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaled.select("artist", "album", R.half_star_class(F.col("scaled")).alias("stars"))
 
 
+def rating_scale_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original, scaled and half-star ratings of the trimmed charts in half-point bins around each half star."""
+    scaled = X.minmax_scale(_trimmed(AlbumBuild(spark, tables_dir)), "rating")
+    series = {"rating": F.col("rating"), "scaled": F.col("scaled"), "stars": R.half_star_class(F.col("scaled"))}
+    values = F.array(*[F.struct(F.lit(n).alias("series"), v.cast("double").alias("value")) for n, v in series.items()])
+    return X.histogram_between(scaled.select(F.inline(values)), "value", [0.25 + k / 2 for k in range(11)], "series", list(series))
+
+
+def genre_map_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The genre map, written to and read from its JSON file, against the tags of the clean charts:
+    ``used`` entries, tags ``missing`` from the map and ``unused`` entries, with the albums of each tag."""
+    b = AlbumBuild(spark, tables_dir)
+    path = os.path.join(new_run_dir(spark, "genre_map"), "genre_map.json")
+    G.write_genre_map(b.genre_rules, path)
+    lines = b.chart_entries.select(F.col("entry_id").alias("ord"), "genres").join(b.clean_charts.select("ord"), "ord")
+    tags = lines.select(F.transform(G.split_tags(F.col("genres")), F.lower).alias("tags"))
+    albums = G.genre_counts(tags, "tags").where(F.col("genre") != "")
+    status = F.when(F.col("mapped").isNull(), "missing").when(F.col("albums").isNull(), "unused").otherwise("used")
+    return G.genre_map_entries(spark, path).join(albums, "genre", "full").select(
+        "genre", "mapped", F.coalesce("albums", F.lit(0)).cast("bigint").alias("albums"), status.alias("status"))
+
+
+def dataset_exclusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every scraped album, ``kept`` or the first rule that kept it out of the training set:
+    ``page``, ``incomplete``, ``votes``, ``pending``, ``no_hit``, ``duplicate``, ``weak_match``,
+    ``no_tracks`` or ``few_clean_tracks``."""
+    b = AlbumBuild(spark, tables_dir)
+    wanted = F.col("page") <= MAX_PAGE
+    scraped = b.chart_entries.groupBy("artist", "album").agg(
+        F.max(wanted).alias("wanted"), F.max(wanted & complete_line()).alias("complete"))
+    ledger = b.ledger.join(b.clean_charts.select("artist", "album", "date", "ord"), ["artist", "album"])
+    matched = F.col("album_id").isNotNull() & F.col("spotify_album").isNotNull() & F.col("spotify_artist").isNotNull()
+    ledger = ledger.withColumns({"matched": matched & F.col("precision_match").isNotNull(), "place": F.struct("date", "ord")})
+    first = ledger.where("matched").groupBy("album_id").agg(F.min("place").alias("first"))
+    listed = b.first_listings.select("album_id").distinct().withColumn("listed", F.lit(True))
+    usable = b.stored_clean_tracks.select("album_id").distinct().withColumn("usable", F.lit(True))
+    rows = ledger.join(first, "album_id", "left").join(listed, "album_id", "left").join(usable, "album_id", "left")
+    reason = (
+        F.when(F.col("precision_match").isNull(), "pending").when(~F.col("matched"), "no_hit")
+        .when(F.col("place") > F.col("first"), "duplicate").when(F.col("precision_match") < DATASET_SCORE, "weak_match")
+        .when(F.col("listed").isNull(), "no_tracks").when(F.col("usable").isNull(), "few_clean_tracks").otherwise("kept")
+    )
+    judged = rows.select("artist", "album", "album_id", reason.alias("judged"))
+    early = F.when(~F.col("wanted"), "page").when(~F.col("complete"), "incomplete").otherwise("votes")
+    return scraped.join(judged, ["artist", "album"], "left").select(
+        "artist", "album", F.coalesce("judged", early).alias("reason"), "album_id")
+
+
 def match_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart albums per match score (null for pending) and release decade."""
     b = AlbumBuild(spark, tables_dir)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -69,6 +69,17 @@ def parse_votes(c):
     return F.when(digits.rlike("^[0-9]{1,18}$"), digits.cast("bigint"))
 
 
+CHART_FIELDS = ["artist", "album", "release_date", "rym_rating", "ratings", "genres"]
+
+
+def complete_line() -> Column:
+    """Whether a chart line has every field and a release date that parses."""
+    filled = R.parse_release_date(F.col("release_date")).isNotNull()
+    for c in CHART_FIELDS:
+        filled = filled & F.col(c).isNotNull() & (F.col(c).cast("string") != "")
+    return filled
+
+
 def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_votes: int = MIN_VOTES) -> DataFrame:
     """One clean row per exact (artist, album).
 
@@ -77,13 +88,11 @@ def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_v
     per album; parse the vote count and keep albums with at least
     ``min_votes``; map the tags to genres.
     """
-    need = ["artist", "album", "release_date", "rym_rating", "ratings", "genres"]
-    df = drop_incomplete(entries.where(F.col("page") <= max_page).select("entry_id", *need), need, empty_strings=True)
-    df = df.select(
+    df = entries.where((F.col("page") <= max_page) & complete_line()).select(
         "artist", "album", F.col("entry_id").alias("ord"),
         R.parse_release_date(F.col("release_date")).alias("date"),
         F.col("rym_rating").alias("rating"), "ratings", "genres",
-    ).where(F.col("date").isNotNull())
+    )
     df = keep_one(df, ["artist", "album"], ["ord"], keep="last")
     df = df.withColumn("ratings_number", parse_votes(F.col("ratings"))).where(F.col("ratings_number") >= min_votes)
     return df.select(
@@ -176,10 +185,13 @@ class AlbumBuild:
     # Catalogue tracks and audio ----------------------------------------------
     @cached_property
     def checked_tracks(self) -> DataFrame:
-        return P.check_tracks(self._landed("track_responses"))
+        """Track responses with their checks; redelivered ones repeat (see ``tracks``)."""
+        return P.check_tracks(self._landed("track_responses"), dedupe=False)
 
     @cached_property
     def tracks(self) -> DataFrame:
+        """Track listings.  A redelivered response repeats its rows with equal ``ord``: the stages
+        after this keep one row per song, so the raw bodies need no shuffle to drop it."""
         return P.ingest_tracks(self.checked_tracks)
 
     @cached_property
@@ -188,10 +200,12 @@ class AlbumBuild:
 
     @cached_property
     def checked_audio(self) -> DataFrame:
-        return P.check_audio(self._landed("audio_responses"))
+        """Audio responses with their checks; redelivered ones repeat."""
+        return P.check_audio(self._landed("audio_responses"), dedupe=False)
 
     @cached_property
     def audio(self) -> DataFrame:
+        """Audio records; those of a redelivered response repeat with equal ``ord``."""
         return P.ingest_audio(self.checked_audio)
 
     @cached_property

@@ -108,9 +108,16 @@ def charts_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Payloads -------------------------------------------------------------------
+def _checked_once(checked: DataFrame, spark: SparkSession, run: str) -> DataFrame:
+    """Writes the checks, so that bodies are parsed once, and the quarantine of the invalid ones.
+    The body is kept for those only."""
+    checks = _written(checked.withColumn("body", F.when(~F.col("valid"), F.col("body"))), spark, "checks", run=run)
+    write_table(P.quarantine(checks), os.path.join(run, "quarantine"))
+    return checks
+
+
 def _validation(checked: DataFrame, spark: SparkSession, name: str, cols: list[str]) -> DataFrame:
-    _written(P.quarantine(checked), spark, f"{name}_quarantine")
-    return checked.select(*cols)
+    return _checked_once(checked.drop("payload"), spark, new_run_dir(spark, name)).select(*cols)
 
 
 def validate_search_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,13 +129,13 @@ def validate_search_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_track_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema check of every distinct album-track response; invalid ones are quarantined."""
     b = AlbumBuild(spark, tables_dir)
-    return _validation(b.checked_tracks, spark, "tracks", ["response_id", "valid", "reason", "n_albums"])
+    return _validation(b.checked_tracks, spark, "tracks", ["response_id", "valid", "reason", "n_albums"]).dropDuplicates(["response_id"])
 
 
 def validate_audio_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema check of every distinct audio response; invalid ones are quarantined."""
     b = AlbumBuild(spark, tables_dir)
-    return _validation(b.checked_audio, spark, "audio", ["response_id", "valid", "reason", "n_features"])
+    return _validation(b.checked_audio, spark, "audio", ["response_id", "valid", "reason", "n_features"]).dropDuplicates(["response_id"])
 
 
 def validate_lyrics_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,8 +148,8 @@ def ingest_album_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per track listing of the valid album-track responses (appended to the tracks table)."""
     b = AlbumBuild(spark, tables_dir)
     run = new_run_dir(spark, "tracks")
-    write_table(P.quarantine(b.checked_tracks), os.path.join(run, "quarantine"))
-    write_table(b.tracks, os.path.join(run, "tracks"), mode="append")
+    rows = P.ingest_tracks(_checked_once(b.checked_tracks, spark, run)).dropDuplicates(["ord"])
+    write_table(rows, os.path.join(run, "tracks"), mode="append")
     return spark.read.parquet(os.path.join(run, "tracks")).select(*S.TRACKS)
 
 
@@ -150,8 +157,8 @@ def ingest_audio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per audio record of the valid audio responses (appended to the audio table)."""
     b = AlbumBuild(spark, tables_dir)
     run = new_run_dir(spark, "audio")
-    write_table(P.quarantine(b.checked_audio), os.path.join(run, "quarantine"))
-    write_table(b.audio, os.path.join(run, "audio"), mode="append")
+    rows = P.ingest_audio(_checked_once(b.checked_audio, spark, run)).dropDuplicates(["ord"])
+    write_table(rows, os.path.join(run, "audio"), mode="append")
     return spark.read.parquet(os.path.join(run, "audio")).select(*S.AUDIO_TABLE)
 
 
@@ -170,7 +177,7 @@ def match_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match ledger: each clean chart album's best hit and score, written as a new snapshot."""
     b = AlbumBuild(spark, tables_dir)
     run = new_run_dir(spark, "ledger")
-    ledger = _written(L.update_ledger(b.clean_charts, None, b.ledger).drop("settled_before"), spark, "ledger", run=run)
+    ledger = _written(b.ledger, spark, "ledger", run=run)
     _report(L.ledger_counts(ledger), run, "ledger_counts")
     return ledger.select(*S.LEDGER_COLUMNS)
 
@@ -179,11 +186,11 @@ def _resume(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     first_build = AlbumBuild(spark, tables_dir, search_before=RESUME_CUTOFF)
     run = new_run_dir(spark, "ledger")
     first_path = os.path.join(run, "snapshot-0")
-    write_table(L.update_ledger(first_build.clean_charts, None, first_build.ledger).drop("settled_before"), first_path)
+    write_table(first_build.ledger, first_path)
     first = spark.read.parquet(first_path)
     full = AlbumBuild(spark, tables_dir)
     updated_path = os.path.join(run, "snapshot-1")
-    write_table(L.update_ledger(full.clean_charts, first, full.ledger), updated_path)
+    write_table(L.update_ledger(full.clean_charts, first, L.best_matches(full.checked_search)), updated_path)
     return first, spark.read.parquet(updated_path)
 
 
@@ -339,7 +346,7 @@ def usable_albums_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rating class: labelled albums, their clean tracks and mean repaired tempo."""
     b = AlbumBuild(spark, tables_dir)
     albums = b.album_features.where(F.col("rating").isNotNull()).select("album_id", "rating")
-    per_album = b.clean_tracks.groupBy("album_id").agg(
+    per_album = b.stored_clean_tracks.groupBy("album_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("tempo").alias("tempo_sum"))
     j = albums.join(per_album, "album_id", "left")
     return j.groupBy("rating").agg(
@@ -395,6 +402,26 @@ def lyrics_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lyrics_stats_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lyrics coverage after a restart: albums that the stopped run had finished keep their count, the
+    others are looked up in the landed responses.  Those without an answer stay pending and have no row.
+    Writes the updated coverage, a document per new album with lyrics, and how many albums were to do."""
+    b = AlbumBuild(spark, tables_dir)
+    run = new_run_dir(spark, "lyrics_resumed")
+    before = keep_one(spark.read.parquet(os.path.join(tables_dir, "lyrics_stats_before.parquet")), ["album_id"], ["stat_id"])
+    to_do = b.lyrics_albums.join(before, "album_id", "left_anti").checkpoint()
+    _report(to_do.agg(F.count(F.lit(1)).alias("to_look_up")), run, "to_do")
+    answers = b.checked_lyrics.where(F.col("valid") | (F.col("status") == 404)).drop("body")
+    answers = answers.join(to_do.select("album_id"), "album_id", "left_semi").checkpoint()
+    corpus = P.ingest_lyrics(answers).checkpoint()
+    write_table(album_lyrics_documents(corpus, to_do), os.path.join(run, "album_lyrics"), fmt="json")
+    kept = corpus.groupBy(F.col("spotify_id").alias("album_id")).agg(F.count(F.lit(1)).alias("kept"))
+    found = answers.select("album_id").distinct().join(kept, "album_id", "left").select(
+        "album_id", F.coalesce("kept", F.lit(0)).cast("int").alias("number_of_fetched_lyrics"), F.lit(True).alias("resumed"))
+    earlier = before.select("album_id", "number_of_fetched_lyrics", F.lit(False).alias("resumed"))
+    return _written(earlier.unionByName(found), spark, "lyrics_stats", run=run)
+
+
 # Models ---------------------------------------------------------------------
 def _labelled_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train and test sides, each checkpointed to the shared checkpoint folder:

@@ -60,12 +60,12 @@ class StoredBuild(AlbumBuild):
     @cached_property
     def tracks(self) -> DataFrame:
         self._quarantined("tracks", self.checked_tracks)
-        return self._stored("tracks", lambda: AlbumBuild.tracks.func(self))
+        return self._stored("tracks", lambda: AlbumBuild.tracks.func(self).dropDuplicates(["ord"]))
 
     @cached_property
     def audio(self) -> DataFrame:
         self._quarantined("audio", self.checked_audio)
-        return self._stored("audio", lambda: AlbumBuild.audio.func(self))
+        return self._stored("audio", lambda: AlbumBuild.audio.func(self).dropDuplicates(["ord"]))
 
     @cached_property
     def clean_tracks(self) -> DataFrame:

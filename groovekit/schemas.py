@@ -118,6 +118,19 @@ AUDIO_RECORD = T.StructType(
 )
 AUDIO_BODY = T.StructType([T.StructField("audio_features", T.ArrayType(AUDIO_RECORD))])
 
+# Text fields that a body may leave out or set to null; every other text field is required.
+OPTIONAL_TEXT = {"next", "previous", "lyrics", "language"}
+
+
+def typed_text(kind: T.DataType, field: str = "") -> T.DataType:
+    """The schema with every required text field as a variant, which keeps the JSON type it had."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, typed_text(f.dataType, f.name)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(typed_text(kind.elementType, field))
+    return T.VariantType() if isinstance(kind, T.StringType) and field not in OPTIONAL_TEXT else kind
+
+
 LYRICS_SONG = T.StructType([
     T.StructField("full_title", T.StringType()),
     T.StructField("lyrics", T.StringType()),

@@ -3,7 +3,8 @@
 Each response body is parsed once with a declared schema.  A body that is not
 JSON at all is a ``parse`` failure; one that parses but misses a required
 field, or carries a mistyped one (which the declared parse turns into null), is
-a ``schema`` failure; a non-200 response is a ``status`` failure.  Invalid rows
+a ``schema`` failure; a non-200 response is a ``status`` failure.  A number or an
+object where text is required is mistyped too.  Invalid rows
 are kept with their reason so that they can be written to a quarantine table
 instead of stopping the job.
 """
@@ -16,10 +17,15 @@ from pyspark.sql import functions as F
 from groovekit import schemas as S
 
 
+# Required text fields of all payloads; they are parsed as variants, so that their type can be checked.
+TEXT = {"album_type", "href", "id", "name", "release_date", "release_date_precision", "type", "uri", "url",
+        "full_title", "lyrics_state"}
+
+
 def _all_set(struct: Column, fields: list[str]) -> Column:
     out = struct.isNotNull()
     for f in fields:
-        out = out & struct[f].isNotNull()
+        out = out & (F.schema_of_variant(struct[f]) == "STRING" if f in TEXT else struct[f].isNotNull())
     return out
 
 
@@ -52,7 +58,7 @@ def _parsed(df: DataFrame, schema) -> DataFrame:
     """Adds the typed payload, and whether the body is one JSON document with nothing after it."""
     document = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     whole = F.try_variant_get(document, "$[0]", "variant").isNotNull() & F.try_variant_get(document, "$[1]", "variant").isNull()
-    payload = F.from_json(F.col("body"), schema, {"allowNonNumericNumbers": "false"})
+    payload = F.from_json(F.col("body"), S.typed_text(schema), {"allowNonNumericNumbers": "false"})
     return df.withColumn("payload", payload).withColumn("_parse_ok", F.coalesce(whole, F.lit(False)))
 
 
@@ -70,6 +76,7 @@ def check_search(responses: DataFrame) -> DataFrame:
         df.withColumn("valid", valid)
         .withColumn("reason", _reason(status_ok, F.col("_parse_ok"), F.coalesce(schema_ok, F.lit(False))))
         .withColumn("n_items", F.when(valid, F.size(albums["items"])).cast("int"))
+        .withColumn("payload", F.col("payload").cast(S.SEARCH_BODY))
         .drop("_parse_ok")
     )
 
@@ -107,6 +114,7 @@ def check_tracks(responses: DataFrame, dedupe: bool = True) -> DataFrame:
         df.withColumn("valid", valid)
         .withColumn("reason", _reason(status_ok, F.col("_parse_ok"), schema_ok))
         .withColumn("n_albums", F.when(valid, F.size(F.filter(albums, lambda a: a.isNotNull()))).cast("int"))
+        .withColumn("payload", F.col("payload").cast(S.TRACKS_BODY))
         .drop("_parse_ok")
     )
 
@@ -128,6 +136,7 @@ def check_audio(responses: DataFrame, dedupe: bool = True) -> DataFrame:
         df.withColumn("valid", valid)
         .withColumn("reason", _reason(status_ok, F.col("_parse_ok"), schema_ok))
         .withColumn("n_features", F.when(valid, F.size(F.filter(feats, lambda r: r.isNotNull()))).cast("int"))
+        .withColumn("payload", F.col("payload").cast(S.AUDIO_BODY))
         .drop("_parse_ok")
     )
 
@@ -139,9 +148,8 @@ def check_lyrics(responses: DataFrame) -> DataFrame:
     p = F.col("payload")
     tracks = p["tracks"]
     schema_ok = F.coalesce(
-        p["id"].isNotNull()
-        & _every(tracks, lambda t: t.isNotNull() & t["id"].isNotNull()
-                 & _all_set(t["song"], ["full_title", "lyrics_state"])),
+        _all_set(p, ["id"])
+        & _every(tracks, lambda t: _all_set(t, ["id"]) & _all_set(t["song"], ["full_title", "lyrics_state"])),
         F.lit(False),
     )
     status_ok = F.col("status") == 200
@@ -150,71 +158,52 @@ def check_lyrics(responses: DataFrame) -> DataFrame:
         df.withColumn("valid", valid)
         .withColumn("reason", _reason(status_ok, F.col("_parse_ok"), schema_ok, F.col("status") == 404))
         .withColumn("n_tracks", F.when(valid, F.size(tracks)).cast("int"))
+        .withColumn("payload", F.col("payload").cast(S.LYRICS_BODY))
         .drop("_parse_ok")
     )
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
-    """The invalid responses, with their reason and raw body."""
-    return checked.where(~F.col("valid")).drop("payload")
+    """The invalid responses, each once, with their reason and raw body."""
+    return checked.where(~F.col("valid")).drop("payload").dropDuplicates(["response_id"])
+
 
+# Places of one response in ``ord``.  A valid track or audio record takes over 128 characters and a
+# body has fewer than 2**31, so the records of one response always fit.
+ORD_BITS = 24
 
-# Position multipliers for building a single increasing ``ord`` from
-# (response_id, element position, nested position).
-_POS_LIMIT = 1000
-ORD_PER_RESPONSE = _POS_LIMIT * _POS_LIMIT
 
+def _ord(index: Column) -> Column:
+    return F.shiftleft(F.col("response_id").cast("bigint"), ORD_BITS) + index
 
-def _bounded(pos: Column, limit: int, what: str) -> Column:
-    return F.when(pos < limit, pos).otherwise(
-        F.raise_error(F.lit(f"{what} position exceeds {limit}; widen the ord encoding"))
-    ).cast("bigint")
+
+def response_of(ord_: Column) -> Column:
+    """The response_id that an ``ord`` belongs to."""
+    return F.shiftright(ord_, ORD_BITS)
 
 
 def ingest_tracks(checked_tracks: DataFrame) -> DataFrame:
     """One row per (response, album position, track position) of valid responses.
 
-    ``ord`` increases with that triple; ``song_artists_number`` is the length of
-    the track's artist list.
+    ``ord`` increases with that triple: the tracks of a response are numbered across its albums.
+    ``song_artists_number`` is the length of the track's artist list.
     """
-    albums = (
-        checked_tracks.where("valid")
-        .select("response_id", F.posexplode(F.col("payload.albums")).alias("apos", "al"))
-        .where(F.col("al").isNotNull())
-    )
-    items = albums.select(
-        "response_id", "apos", F.col("al.id").alias("album_id"),
-        F.posexplode(F.col("al.tracks.items")).alias("tpos", "it"),
-    )
-    ord_ = (
-        F.col("response_id").cast("bigint") * (_POS_LIMIT * _POS_LIMIT)
-        + _bounded(F.col("apos"), _POS_LIMIT, "album") * _POS_LIMIT
-        + _bounded(F.col("tpos"), _POS_LIMIT, "track")
-    )
-    return items.select(
-        ord_.alias("ord"),
-        "album_id",
-        F.col("it.id").alias("song_id"),
-        F.col("it.name").alias("song_name"),
-        F.col("it.track_number").alias("song_number"),
-        F.col("it.disc_number").alias("disc_number"),
-        F.size(F.col("it.artists")).cast("int").alias("song_artists_number"),
-    )
+    albums = F.filter("payload.albums", lambda al: al.isNotNull())
+    tracks = F.flatten(F.transform(albums, lambda al: F.transform(
+        al["tracks"]["items"], lambda it: F.struct(
+            al["id"].alias("album_id"), it["id"].alias("song_id"), it["name"].alias("song_name"),
+            it["track_number"].alias("song_number"), it["disc_number"].alias("disc_number"),
+            F.size(it["artists"]).alias("song_artists_number")))))
+    rows = checked_tracks.where("valid").select("response_id", F.posexplode(tracks).alias("index", "track"))
+    return rows.select(_ord(F.col("index")).alias("ord"), "track.*")
 
 
 def ingest_audio(checked_audio: DataFrame) -> DataFrame:
     """One row per non-null audio record of valid responses; ``id`` becomes
     ``song_id`` and ``ord`` increases with (response_id, position)."""
-    rows = (
-        checked_audio.where("valid")
-        .select("response_id", F.posexplode(F.col("payload.audio_features")).alias("pos", "r"))
-        .where(F.col("r").isNotNull())
-    )
-    limit = _POS_LIMIT * _POS_LIMIT
-    ord_ = F.col("response_id").cast("bigint") * limit + _bounded(F.col("pos"), limit, "audio record")
-    return rows.select(
-        ord_.alias("ord"), F.col("r.id").alias("song_id"), *[F.col(f"r.{c}").alias(c) for c in S.AUDIO]
-    )
+    records = F.filter("payload.audio_features", lambda r: r.isNotNull())
+    rows = checked_audio.where("valid").select("response_id", F.posexplode(records).alias("index", "r"))
+    return rows.select(_ord(F.col("index")).alias("ord"), F.col("r.id").alias("song_id"), *[f"r.{c}" for c in S.AUDIO])
 
 
 def latest_valid(checked: DataFrame, keys: list[str], value: Column, name: str = "latest") -> DataFrame:

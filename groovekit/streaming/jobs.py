@@ -90,7 +90,7 @@ def run_audio_ingest(spark: SparkSession, tables_dir: str, out_dir: str, max_fil
         .option("checkpointLocation", os.path.join(out_dir, "checkpoints", "audio_quarantine"))
         .option("path", os.path.join(out_dir, "audio_quarantine")).trigger(availableNow=True).start()
     )
-    records = P.ingest_audio(checked).withColumn("response_id", F.floor(F.col("ord") / P.ORD_PER_RESPONSE).cast("bigint"))
+    records = P.ingest_audio(checked).withColumn("response_id", P.response_of(F.col("ord")))
     first = records.groupBy("song_id").agg(
         F.min_by(F.struct("response_id", *S.AUDIO, "ord"), F.col("ord")).alias("r")
     ).select("song_id", "r.*")

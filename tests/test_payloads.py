@@ -105,7 +105,7 @@ def test_made_up_bodies(spark):
     assert got == {1: (True, None, 1), 2: (False, "schema", None), 3: (False, "schema", None),
                    4: (False, "parse", None), 5: (False, "status", None), 6: (False, "parse", None)}
     records = P.ingest_audio(P.check_audio(df)).collect()
-    assert [(r["song_id"], r["ord"]) for r in records] == [("a", 1_000_000)]
+    assert [(r["song_id"], r["ord"]) for r in records] == [("a", 1 << 24)]
 
 
 def test_lyrics_reasons_and_tracks(spark):
@@ -139,3 +139,39 @@ def test_trailing_text_and_number_words_are_refused(spark):
     df = P.check_audio(spark.createDataFrame(rows, "response_id long, status int, body string"))
     assert [(r.valid, r.reason) for r in df.orderBy("response_id").collect()] == [
         (True, None), (False, "parse"), (False, "parse"), (False, "schema")]
+
+
+def test_text_fields_must_be_text(spark):
+    """Bodies made up for the test: the id as text, as a number, as an object and as null, in each kind of payload."""
+    artist = {"href": "h", "id": "a", "name": "n", "type": "artist", "uri": "u"}
+    album = {"album_type": "album", "artists": [artist], "id": "b", "name": "n", "release_date": "1990", "uri": "u"}
+    page = {"href": "h", "limit": 1, "offset": 0, "total": 1, "next": None}
+    track = {"artists": [artist], "disc_number": 1, "duration_ms": 1, "explicit": False, "href": "h", "is_local": False,
+             "name": "n", "track_number": 1, "type": "track", "uri": "u"}
+    song = {"full_title": "t", "lyrics": None, "lyrics_state": "complete", "language": None}
+    bodies = {
+        P.check_search: lambda i: {"albums": page | {"items": [album | {
+            "href": "h", "id": i, "images": [], "release_date_precision": "year", "total_tracks": 1, "type": "album"}]}},
+        P.check_tracks: lambda i: {"albums": [album | {"popularity": 1, "total_tracks": 1,
+                                                      "tracks": page | {"items": [track | {"id": i}]}}]},
+        P.check_audio: lambda i: {"audio_features": [{c: 1 for c in AUDIO} | {"id": i}]},
+        P.check_lyrics: lambda i: {"id": "g", "tracks": [{"id": i, "number": 1, "song": song}]},
+    }
+    for check, body in bodies.items():
+        rows = [(k, 200, json.dumps(body(i))) for k, i in enumerate(["x", 5, {"x": 1}, None])]
+        got = check(spark.createDataFrame(rows, "response_id long, status int, body string")).orderBy("response_id")
+        assert [(r.valid, r.reason) for r in got.collect()] == [(True, None)] + [(False, "schema")] * 3
+
+
+def test_an_album_with_very_many_tracks_is_ingested_whole(spark):
+    """A body made up for the test: 1,500 tracks on one album, a null album, then one more track."""
+    track = {"artists": [], "disc_number": 1, "duration_ms": 1, "explicit": False, "href": "h", "is_local": False,
+             "name": "n", "track_number": 1, "type": "track", "uri": "u"}
+    albums = [{"album_type": "album", "artists": [], "id": a, "name": "n", "popularity": 1, "release_date": "1990",
+               "total_tracks": n, "uri": "u", "tracks": {"href": "h", "limit": n, "offset": 0, "total": n,
+                                                        "items": [track | {"id": f"{a}{k}"} for k in range(n)]}}
+              for a, n in (("a", 1500), ("b", 1))]
+    body = json.dumps({"albums": [albums[0], None, albums[1]]})
+    df = spark.createDataFrame([(7, 200, body)], "response_id long, status int, body string")
+    rows = P.ingest_tracks(P.check_tracks(df)).orderBy("ord").collect()
+    assert [r.song_id for r in rows] == [f"a{k}" for k in range(1500)] + ["b0"]

@@ -37,7 +37,7 @@ def test_audio_stream_resumes_without_duplicates(spark, small):
     got = S.run_audio_ingest(spark, root, out, max_files=1).latest().select("song_id", "response_id", *AUDIO)
     want = jobs.ingest_audio_features(spark, small)
     want = want.groupBy("song_id").agg(F.min_by(F.struct("ord", *AUDIO), "ord").alias("r")).select(
-        "song_id", (F.col("r.ord") / 1_000_000).cast("bigint").alias("response_id"), *[f"r.{c}" for c in AUDIO])
+        "song_id", F.shiftright("r.ord", 24).alias("response_id"), *[f"r.{c}" for c in AUDIO])
     assert sorted(got.collect()) == sorted(want.collect())
 
 
