@@ -51,8 +51,9 @@ def test_artist_keys(spark):
 
 
 def test_artist_alias(spark):
-    names = ["[name 1] / 〈name_2〉 / name3", "some name [name 1]", "just name", "Ana [Bo", None]
-    assert _apply(spark, names, K.artist_alias) == ["name 1 / name_2 / name3", "name 1", "just name", "Bo", None]
+    names = ["Tin Harbour / [Ola Venn] / \u2329Mirefield\u232a", "Звезда [Zvezda Trio]", "Quiet Ferry", "Ana [Bo", None]
+    assert _apply(spark, names, K.artist_alias) == [
+        "Tin Harbour / Ola Venn / Mirefield", "Zvezda Trio", "Quiet Ferry", "Bo", None]
 
 
 def test_other_scripts_are_kept(spark):
