@@ -1,53 +1,117 @@
 """Removal of passages that repeat across a corpus.
 
-Lines are cut into sentences, each sentence is normalised (lower case, single spaces) and
-hashed, and the hashes are grouped over all texts.  The text with the smallest id keeps a
-repeated sentence, at its first place; runs of repeats are cut from everywhere else.  Single
-short sentences recur by chance, so a run is cut only from ``min_words`` words on.
+A passage repeats if a window of ``min_words`` words of it stands elsewhere too, whatever the
+sentences and lines around it.  Every window of every text is hashed, so a shared passage is cut
+from its first shared word to its last.  The text with the smallest id keeps it, at its first place.
+
+Texts are dealt into parts by id, and the hashes of a part into buckets.  A part sends each hash
+once, so a passage that very many texts share costs a bucket no more than one row a part.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-UNIT = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")  # consecutive matches cover the whole text
-UNIT_WORDS = 4  # shorter sentences go with their neighbours
-HALF = 1 << 63
+PART_CHARS = 4_000_000
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
 
-
-def units(text: str) -> Iterator[tuple[int, int, int, tuple[int, int] | None]]:
-    """Start, end, words and 128-bit hash (None for a short one) of each sentence."""
-    for m in UNIT.finditer(text):
-        words = m.group().lower().split()
-        digest = None
-        if len(words) >= UNIT_WORDS:
-            value = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "replace"))
-            digest = ((value >> 64) - HALF, (value & (2 * HALF - 1)) - HALF)
-        yield m.start(), m.end(), len(words), digest
-
-
-def repeated_spans(text: str, elsewhere: set, here: set, min_words: int) -> list[tuple[int, int]]:
-    """Spans to cut: sentences that another text keeps, or that this text has had before."""
-    spans, run, words, seen = [], [], 0, set()
-    for start, end, n, digest in [*units(text), (len(text), len(text), 0, (HALF, 0))]:
-        again = digest in elsewhere or digest in here and digest in seen
-        seen.add(digest)
-        if again:
-            run.append((start, end))
-            words += n
-        elif digest is not None:
-            if words >= min_words:
-                spans.append((run[0][0], run[-1][1]))
-            run, words = [], 0
+#: 1 for white space, 2 for characters of scripts without spaces between words (each is half a word), 0 for others.
+KIND = np.zeros(0x110000, np.uint8)
+KIND[[c for c in range(0x3001) if chr(c).isspace()]] = 1
+for _first, _last in [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3001, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF01, 0xFFEF), (0x20000, 0x3FFFF)]:
+    KIND[_first : _last + 1] = 2
+
+BASE = 0x9E3779B97F4A7C15
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers of BASE and of its inverse, modulo 2**64."""
+    if len(_powers[0]) < n:
+        for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            steps = np.full(2 * n, base, np.uint64)
+            steps[0] = 1
+            _powers[k] = np.multiply.accumulate(steps)
+    return [p[:n] for p in _powers]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit numbers over all others."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of values that does not depend on where it stands."""
+    up, down = powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts, the word after each window's last, and each window's hash; the
+    k-th window starts at the k-th word.  Case and the width of white space make no difference."""
+    low = text.lower()
+    if len(low) != len(text):
+        low = "".join(c.lower()[0] for c in text)
+    codes = np.frombuffer(low.encode("utf-32-le", "replace"), np.uint32)
+    kind = KIND[codes]
+    before = np.concatenate([[1], kind[:-1]])
+    starts = np.flatnonzero((kind == 2) | (kind == 0) & (before != 0))
+    stops = np.flatnonzero((kind == 2) | (kind == 0) & (np.concatenate([kind[1:], [1]]) != 0)) + 1
+    words = range_hashes(mixed(codes + np.uint64(1)), starts, stops)
+    halves = np.concatenate([[0], np.cumsum(np.where(kind[starts] == 2, 1, 2))])
+    ends = np.searchsorted(halves, halves[:-1] + 2 * min_words)
+    ends = ends[ends <= len(words)]
+    return starts, ends, range_hashes(words, np.arange(len(ends)), ends).view(np.int64)
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in one of the windows."""
+    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
+
+
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *parts])
+
+
+def lists(values: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct keys of values sorted by key, and the list of values of each."""
+    distinct, first = np.unique(keys, return_index=True)
+    return distinct, pa.ListArray.from_arrays(pa.array([*first, len(keys)], pa.int32()), values)
+
+
+def repeated_spans(texts: list[str], ids: np.ndarray, elsewhere: np.ndarray, min_words: int) -> list[list[tuple[int, int]]]:
+    """Spans to cut from each text: passages that a text with a smaller id has, or the text itself
+    before.  ``ids`` are numbers in the order of the texts; ``elsewhere`` has the hashes of windows
+    that smaller ids outside of these texts have."""
+    found = [windows(t, min_words) for t in texts]
+    edges = np.cumsum([0, *(len(s) for s, _, _ in found)])  # words are numbered through all texts
+    row = np.repeat(np.arange(len(texts)), [len(h) for _, _, h in found])
+    start = joined([a + np.arange(len(h)) for a, (_, _, h) in zip(edges, found)])
+    end = joined([a + e for a, (_, e, _) in zip(edges, found)])
+    distinct, first, which, times = np.unique(joined([h for _, _, h in found]), return_index=True, return_inverse=True, return_counts=True)
+    again = np.isin(distinct, elsewhere)[which] | (ids[row[first[which]]] != ids[row])
+    cut = covered(start[again], end[again], edges[-1])
+    own = np.flatnonzero(~again & (times[which] > 1))
+    _, at, group, n = np.unique(which[own] * len(texts) + row[own], return_index=True, return_inverse=True, return_counts=True)
+    later = np.ones(len(own), bool)
+    later[at] = False
+    kept = own[at[n > 1]]
+    cut |= covered(start[own[later]], end[own[later]], edges[-1]) & ~covered(start[kept], end[kept], edges[-1])
+    spans = []
+    for text, a, b, (starts, _, _) in zip(texts, edges, edges[1:], found):
+        turns = np.flatnonzero(np.diff(cut[a:b], prepend=False, append=False))
+        places = np.append(starts, len(text))
+        places[0] = 0
+        spans.append([(int(x), int(y)) for x, y in places[turns].reshape(-1, 2)])
     return spans
 
 
@@ -62,53 +126,65 @@ def drop_repeated_passages(
     A column named ``removed`` in the input is replaced.
     """
     columns = [c for c in docs.columns if c != "removed"]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                row, high, low, times = [], [], [], []
-                for i, text in enumerate(part.column(1)):
-                    for (h, l), n in Counter(d for *_, d in units(text.as_py()) if d).items():
-                        row.append(i), high.append(h), low.append(l), times.append(n)
-                ids = part.column(0).take(pa.array(row, pa.int64()))
-                arrays = [ids, pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(times, pa.int32())]
-                yield pa.RecordBatch.from_arrays(arrays, ["id", "high", "low", "times"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(hashes, f"id {kind}, high long, low long, times int")
-    repeated = found.groupBy("high", "low").agg(F.min("id").alias("keeper"), F.sum("times").alias("n")).where("n > 1").drop("n")
-    cut = found.join(repeated, ["high", "low"]).where("id <> keeper or times > 1")
-    cut = cut.groupBy("id").agg(F.collect_list(F.struct("high", "low", (F.col("id") == F.col("keeper")).alias("here"))).alias("repeats"))
-    cut = cut.withColumnRenamed("id", "repeats_id")
-
     original = docs.select([docs[c] for c in columns])
-    joined = original.join(cut, original[id_col] == F.col("repeats_id"), "left").drop("repeats_id")
-    names = [*columns, "removed"]
-    at = columns.index(text_col)
-
-    def cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                texts, removed = part.column(at).to_pylist(), []
-                for i, repeats in enumerate(part.column(len(columns)).to_pylist()):
-                    spans = []
-                    if repeats and texts[i] is not None:
-                        sides: tuple[set, set] = (set(), set())
-                        for r in repeats:
-                            sides[r["here"]].add((r["high"], r["low"]))
-                        spans = repeated_spans(texts[i], *sides, min_words)
-                        edges = [0, *(x for span in spans for x in span), len(texts[i])]
-                        texts[i] = "".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
-                    removed.append([{"start": a, "end": b} for a, b in spans])
-                arrays = part.columns[: len(columns)]
-                arrays[at] = pa.array(texts, arrays[at].type)
-                spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(removed, spans_type)], names)
-
-    return joined.mapInArrow(cutting, original.schema.add("removed", SPANS))
+    id_at, text_at = columns.index(id_col), columns.index(text_col)
+    chars = original.agg(F.sum(F.length(text_col))).first()[0] or 0
+    parts = chars // PART_CHARS + 1
+    dealt = original.toDF(*(f"c{k}" for k in range(len(columns))))
+    key = F.when(F.col(f"c{id_at}").isNull(), F.xxhash64(f"c{text_at}")).otherwise(F.xxhash64(f"c{id_at}"))
+    dealt = dealt.withColumn("part", F.pmod(key, F.lit(parts)))
+
+    def ranked(table: pa.Table) -> tuple[np.ndarray, pa.Array, list[str]]:
+        """Places, ids and texts of the rows that have both, by id."""
+        ids, texts = (table.column(f"c{k}").combine_chunks() for k in (id_at, text_at))
+        rows = pc.sort_indices(ids).to_numpy()
+        rows = rows[pc.and_(ids.is_valid(), texts.is_valid()).to_numpy(zero_copy_only=False)[rows]]
+        return rows, ids.take(pa.array(rows)), texts.take(pa.array(rows)).to_pylist()
+
+    def hashes(table: pa.Table) -> pa.Table:
+        _, ids, texts = ranked(table)
+        found = [windows(t, min_words)[2] for t in texts]
+        row = np.repeat(np.arange(len(texts)), [len(h) for h in found])
+        values = joined(found)
+        first = np.sort(np.unique(values, return_index=True)[1])  # of the smallest id
+        values, row = values[first], row[first]
+        bucket = (mixed(values.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        buckets, sent = lists(pa.array(values[order]), bucket[order])
+        _, owners = lists(ids.take(pa.array(row[order])), bucket[order])
+        part = pa.array(np.full(len(buckets), table.column("part")[0].as_py()))
+        return pa.table({"bucket": buckets, "sender": part, "hashes": sent, "owners": owners})
+
+    def beaten(table: pa.Table) -> pa.Table:
+        """The hashes of each part that a smaller id in another part has."""
+        sent, owners = table.column("hashes").combine_chunks(), table.column("owners").combine_chunks()
+        sender = np.repeat(table.column("sender").to_numpy(), pc.list_value_length(sent).to_numpy())
+        values, rank = sent.flatten().to_numpy(), pc.rank(owners.flatten(), tiebreaker="dense").to_numpy()
+        order = np.lexsort((rank, values))
+        lost = order[1:][values[order[1:]] == values[order[:-1]]]
+        lost = lost[np.argsort(sender[lost], kind="stable")]
+        senders, found = lists(pa.array(values[lost]), sender[lost])
+        return pa.table({"sender": senders, "hashes": found})
+
+    def cutting(table: pa.Table, others: pa.Table) -> pa.Table:
+        rows, ids, texts = ranked(table)
+        elsewhere = joined([h.values.to_numpy() for h in others.column("hashes")])
+        number = pc.rank(ids, tiebreaker="dense").to_numpy()
+        column = table.column(f"c{text_at}")
+        left, removed = column.to_pylist(), [[] for _ in range(table.num_rows)]
+        for i, text, spans in zip(rows, texts, repeated_spans(texts, number, elsewhere, min_words)):
+            edges = [0, *(x for span in spans for x in span), len(text)]
+            left[i] = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            removed[i] = [{"start": a, "end": b} for a, b in spans]
+        arrays = [table.column(f"c{k}") for k in range(len(columns))]
+        arrays[text_at] = pa.array(left, column.type)
+        spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        return pa.table([*arrays, pa.array(removed, spans_type)], [*columns, "removed"])
+
+    kind = original.schema[id_col].dataType.simpleString()
+    sent = dealt.groupBy("part").applyInArrow(hashes, f"bucket long, sender long, hashes array<long>, owners array<{kind}>")
+    lost = sent.groupBy("bucket").applyInArrow(beaten, "sender long, hashes array<long>")
+    return dealt.groupBy("part").cogroup(lost.groupBy("sender")).applyInArrow(cutting, original.schema.add("removed", SPANS))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

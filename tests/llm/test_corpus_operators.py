@@ -98,6 +98,22 @@ def test_repeated_passages_go_once_and_offsets_fit(spark):
     assert passage[:200] in cut and len(out[2].text) == len(texts[2]) - len(cut)
 
 
+def test_shared_passages_are_cut_to_their_true_ends(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "PART_CHARS", 3000)  # several parts
+    passage = prose(5, 60).replace(".", "")
+    chinese = "".join(chr(0x4E00 + random.Random(k).randrange(5000)) for k in range(40))
+    texts = {
+        1: f"One begins {passage} and ends.", 2: f"Two {passage} goes on.", 3: ". ".join(passage.split()), 4: "x. " + ". ".join(passage.split()) + ". y",
+        5: "甲" + chinese + "乙", 6: "丙" + chinese + "丁",
+        9: f"{prose(9, 30)} middle {prose(9, 30)}", 10: "ha " * 50,
+    }
+    texts |= {k: prose(k, 300) for k in range(20, 40)}
+    out = {r.doc_id: r.text for r in substrings.drop_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert out[2] == "Two goes on." and out[4].split() == ["x.", passage.split()[-1] + ".", "y"] and out[6] == "丙丁"
+    assert out[9] == f"{prose(9, 30)} middle " and out[10] == "ha " * 8
+    assert all(out[k] == texts[k] for k in (1, 3, 5, *range(20, 40)))
+
+
 def test_repeated_passages_keep_rows_and_columns(docs):
     out = substrings.drop_repeated_passages(docs)
     assert out.columns == docs.columns[:-1] + ["removed"] and out.count() == docs.count()
