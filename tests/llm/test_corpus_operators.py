@@ -114,6 +114,14 @@ def test_shared_passages_are_cut_to_their_true_ends(spark, monkeypatch):
     assert all(out[k] == texts[k] for k in (1, 3, 5, *range(20, 40)))
 
 
+def test_own_short_lines_between_repeats_stay(spark):
+    head, foot = "This header stands above very many of the lists.", "This footer stands below very many of the lists."
+    listed = "\n".join(f"item{k} own{k}." for k in range(50))
+    rows = [(1, f"{head}\n{foot}"), (2, f"{head}\n{listed}\n{foot}")]
+    out = dict(substrings.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert out == {1: rows[0][1], 2: listed + "\n"}
+
+
 def test_repeated_passages_keep_rows_and_columns(docs):
     out = substrings.drop_repeated_passages(docs)
     assert out.columns == docs.columns[:-1] + ["removed"] and out.count() == docs.count()
