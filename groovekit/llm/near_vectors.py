@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 A filter is a direction; a vector passes it if their cosine reaches a height, that is, if the
-vector lies in a cap around the direction.  Similar vectors share caps, so only vectors that
+vector lies in a cap around the direction, or if few other directions are closer.  Similar vectors share caps, so only vectors that
 pass a common filter are compared.  The directions are a random product code: the dimensions
 are split into blocks with a small random codebook each, and every combination of codewords
 is a filter.  So millions of filters need little room, and those that a vector passes are
@@ -23,6 +23,7 @@ from groovekit.llm.vectors import matrix, usable
 
 CODES = 4  # independent codes; the filters of one code are related, so a pair can miss them together
 SHARED = 6.0  # filters of a code that a pair at the lowest cosine shares on average
+LEAST = 8  # best filters of a code that a vector passes whatever their height; caps lie in clumps and leave gaps
 
 
 def cap_share(height: np.ndarray, dims: int) -> np.ndarray:
@@ -33,6 +34,11 @@ def cap_share(height: np.ndarray, dims: int) -> np.ndarray:
     return np.interp(height, t, above / above[0])
 
 
+def highest(values: np.ndarray) -> np.ndarray:
+    """The LEAST highest values, or all if there are fewer."""
+    return values if len(values) <= LEAST else np.partition(values, -LEAST)[-LEAST:]
+
+
 @dataclass
 class CapFilters:
     """A rotation, a codebook per block of dimensions, and the height of the caps."""
@@ -63,7 +69,8 @@ class CapFilters:
         return cls(np.linalg.qr(rng.standard_normal((dims, dims)))[0], books, float(heights[k]))
 
     def passed(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """For each unit vector the numbers of all filters that it passes."""
+        """For each unit vector the numbers of all filters that it passes: those in reach of the
+        height, and its LEAST best ones in any case."""
         turned = units @ self.rotation
         ends = np.cumsum([b.shape[1] for b in self.codebooks])[:-1]
         products = [x @ b.T for x, b in zip(np.split(turned, ends, axis=1), self.codebooks)]
@@ -74,9 +81,10 @@ class CapFilters:
                 left = np.add.outer(left, p).ravel()
             for p in row[half:]:
                 right = np.add.outer(right, p).ravel()
-            a = np.flatnonzero(left >= self.height - right.max())
-            b = np.flatnonzero(right >= self.height - left.max())
-            i, j = np.nonzero(np.add.outer(left[a], right[b]) >= self.height)
+            height = min(self.height, highest(np.add.outer(highest(left), highest(right)).ravel()).min() - 1e-12)
+            a = np.flatnonzero(left >= height - right.max())
+            b = np.flatnonzero(right >= height - left.max())
+            i, j = np.nonzero(np.add.outer(left[a], right[b]) >= height)
             yield a[i] * len(right) + b[j]
 
 

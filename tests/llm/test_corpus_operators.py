@@ -224,6 +224,20 @@ def test_vector_links_reach_recall_and_hold(vectors):
     assert found.component_id.loc[895] == 0
 
 
+@pytest.mark.parametrize("n", [2_000, 50_000, 1_000_000])
+def test_pairs_just_above_the_cosine_share_a_filter(n):
+    r = np.random.default_rng(n)
+    x, other = r.standard_normal((2, 400, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    other -= (other * x).sum(axis=1, keepdims=True) * x
+    y = 0.951 * x + np.sqrt(1 - 0.951**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    met = np.zeros(len(x), bool)
+    for seed in range(near_vectors.CODES):
+        code = near_vectors.CapFilters.fitting(64, n, 0.95, seed)
+        met |= [len(np.intersect1d(a, b)) > 0 for a, b in zip(code.passed(x), code.passed(y))]
+    assert met.mean() >= 0.9
+
+
 def test_top_products_equal_brute_force(vectors):
     frame, x = vectors
     whole = np.vstack([np.floor(256 * x), np.zeros((2, 64))]).astype(np.int64)
