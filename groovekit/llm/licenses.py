@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Every signature implies one of these.
-WORTH_A_LOOK = rf"(?i)licen[cs]|gpl|cc0|cc{SEPARATOR}by|public{SEPARATOR}domain"
 
 #: Phrases whose every place is counted.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -37,21 +35,21 @@ NAMES = [
     ("apache-2.0", "apache", r"apache(?: software)?(?: licen[cs]e)? (?:version |v)?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e (?:version |v)?1 1"),
     ("apache", "apache", r"apache(?: software)? licen[cs]e"),
-    ("cc-by-nc-nd", "cc by|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nc nd(?: \d \d)?"),
+    ("cc-by-nc-nd", "cc by|cc licen|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nc nd(?: \d \d)?"),
     ("cc-by-nc-nd", "commons attribution", r"creative commons attribution noncommercial noderivatives(?: \d \d)?"),
-    ("cc-by-nc-sa", "cc by|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nc sa(?: \d \d)?"),
+    ("cc-by-nc-sa", "cc by|cc licen|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nc sa(?: \d \d)?"),
     ("cc-by-nc-sa", "commons attribution", r"creative commons attribution noncommercial sharealike(?: \d \d)?"),
-    ("cc-by-nc", "cc by|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nc(?: \d \d)?"),
+    ("cc-by-nc", "cc by|cc licen|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nc(?: \d \d)?"),
     ("cc-by-nc", "commons attribution", r"creative commons attribution non ?commercial(?: \d \d)?"),
-    ("cc-by-nd", "cc by|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nd(?: \d \d)?"),
-    ("cc-by-sa", "cc by|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by sa(?: \d \d)?"),
+    ("cc-by-nd", "cc by|cc licen|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by nd(?: \d \d)?"),
+    ("cc-by-sa", "cc by|cc licen|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by sa(?: \d \d)?"),
     ("cc-by-sa", "commons attribution", r"creative commons attribution share ?alike(?: \d \d)?"),
-    ("cc-by", "cc by|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by(?: \d \d)?"),
+    ("cc-by", "cc by|cc licen|commons", r"(?:cc|creative commons)(?: licen[cs]e)? by(?: \d \d)?"),
     ("cc-by", "commons attribution", r"creative commons attribution(?: \d \d)?(?: international)? licen[cs]e"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cc0-1.0", "dedication", r"public domain dedication"),
     ("mit-0", "attribution", r"mit no attribution(?: licen[cs]e)?"),
-    ("mit", "mit", r"mit(?: x11)? licen[cs]e"),
+    ("mit", " mit ", r"mit(?: x11)? licen[cs]e"),
     ("mit", "expat", r"expat licen[cs]e"),
     ("bsd-4-clause", "bsd", r"(?:4 clause|original) bsd licen[cs]e|bsd 4 clause(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", r"(?:3 clause|new|modified|revised) bsd licen[cs]e|bsd 3 clause(?: licen[cs]e)?"),
@@ -69,7 +67,7 @@ NAMES = [
     ("bsl-1.0", "boost", r"boost software licen[cs]e(?: (?:version )?1 0)?"),
     ("busl-1.1", "business", r"business source licen[cs]e(?: 1 1)?"),
     ("artistic-2.0", "artistic", r"artistic licen[cs]e(?: (?:version )?2(?: 0)?)?"),
-    ("python-2.0", "python", r"(?:psf|python software foundation|python) licen[cs]e(?: (?:version )?2)?"),
+    ("python-2.0", "python|psf", r"(?:psf|python software foundation|python) licen[cs]e(?: (?:version )?2)?"),
     ("postgresql", "postgresql", r"postgresql licen[cs]e"),
     ("openssl", "openssl", r"openssl licen[cs]e"),
     ("ofl-1.1", "font", r"(?:sil )?open font licen[cs]e(?: (?:version )?1 1)?"),
@@ -121,16 +119,18 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for k, (label, keys, sure, base, pattern) in enumerate(signatures())
     ]
     rules = F.from_json(F.lit(json.dumps(table)), RULE)  # a constant, worked out once
+    keys = F.from_json(F.lit(json.dumps(sorted({k for rule in table for k in rule["keys"]}))), "array<string>")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     plain = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, SEPARATOR, " ")), F.lit(" "))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(text.rlike(WORTH_A_LOOK), plain).alias("plain"),
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), plain.alias("plain"),
     )
-    tried = F.filter(rules, lambda r: F.exists(r["keys"], lambda k: F.contains(F.col("plain"), k)))
+    rows = rows.withColumn("present", F.filter(keys, lambda k: F.contains(F.col("plain"), k)))
+    tried = F.filter(rules, lambda r: F.arrays_overlap(r["keys"], F.col("present")))
     found = F.transform(tried, lambda r: r.withField("hits", F.regexp_extract_all(F.col("plain"), r["pattern"], F.lit(0))))
-    found = F.when(F.col("plain").isNotNull(), F.filter(found, lambda r: F.size(r["hits"]) > 0))
+    found = F.when(F.size("present") > 0, F.filter(found, lambda r: F.size(r["hits"]) > 0))
     rows = rows.select("row", "id", "n_words", "plain", F.explode_outer(found).alias("rule"))
     # The text between the hits of a rule tells where they stand.
     between = F.slice(F.split("plain", F.col("rule.pattern"), -1), F.lit(1), F.size("rule.hits"))

@@ -180,6 +180,44 @@ def test_license_phrases_match_word_by_word_search(spark):
         assert (row.first_word, row.last_word) == ((min(at)[0], max(at)[0]) if at else (None, None))
 
 
+def spellings(pattern: str) -> list[str]:
+    """Texts that a signature matches: every alternative, with and without its optional parts."""
+
+    def every(part) -> list[str]:
+        out = [""]
+        for op, value in part:
+            match str(op):
+                case "LITERAL":
+                    ways = [chr(value)]
+                case "IN":
+                    ways = ["0" if str(value[0][0]) == "CATEGORY" else chr(value[0][1])]
+                case "MAX_REPEAT":
+                    ways = [w * n for n in {value[0], min(value[1], value[0] + 1)} for w in every(value[2])]
+                case "SUBPATTERN":
+                    ways = every(value[3])
+                case "BRANCH":
+                    ways = [w for branch in value[1] for w in every(branch)]
+            out = [a + b for a in out for b in dict.fromkeys(ways)]
+        return out
+
+    return every(re._parser.parse(pattern))
+
+
+def test_every_license_signature_implies_a_keyword():
+    for _, keys, _, _, pattern in licenses.signatures():
+        for text in spellings(pattern):
+            assert re.fullmatch(pattern, text) and any(k in f" {text} " for k in keys.split("|")), text
+
+
+def test_license_names_without_the_word_license_are_found(spark):
+    texts = {
+        "Available under Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa", "released under Apache 2.0": "apache-2.0",
+        "BSD-3-Clause": "bsd-3-clause", "MIT No Attribution": "mit-0",
+    }
+    out = licenses.license_statements(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in out} == texts and all(r.score > 0 for r in out)
+
+
 def test_longer_license_statement_suppresses_the_name_inside(spark):
     text = "Licensed under the GNU Lesser General Public License version 2.1, see there."
     row = licenses.license_statements(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
