@@ -27,6 +27,7 @@ from groovekit.llm.labelled import id_remainder, labelled_texts, logistic, logis
 GAP = 0.5
 SPAN = 5  # letters from the first to the last of a triple, at most
 NEAR = 0.55  # a word less similar than this to every landmark has no part in a sentence
+JOINED = 16  # letters of joined fragments, at most
 LETTERS = 48  # 0 none, 1-26 a-z, 27 the start of a word, 28 and up other letters
 STEPS = [(a, b) for a in range(1, SPAN) for b in range(1, SPAN) if a + b < SPAN]
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -38,17 +39,23 @@ _CLASS[ord("\n")] = 27
 
 
 def pieces(sentence: str) -> list[str]:
-    """The strings of a sentence that are compared: its words, and runs of fragments of one or
-    two letters joined.  Words of over 24 letters are cut into overlapping windows."""
+    """The strings of a sentence that are compared: its words, and neighbouring fragments of one or
+    two letters joined in every way up to JOINED letters, so that short words around a spaced-out
+    one do not hide it.  Words of over 24 letters are cut into overlapping windows."""
     out, run = [], []
     for w in [*sentence.split(), "-" * 3]:
         if len(w) > 2:
-            if len(run) > 1:
-                out.append("".join(run))
+            for i in range(len(run) - 1):
+                text = run[i]
+                for fragment in run[i + 1 : i + JOINED]:
+                    text += fragment
+                    if len(text) > JOINED:
+                        break
+                    out.append(text)
             run = []
             out += [w] if len(w) <= 24 else [w[i : i + 16] for i in range(0, len(w) - 8, 8)]
-        else:
-            run.append(w)
+        elif letters := w if w.isalpha() else "".join(filter(str.isalpha, w)):
+            run.append(letters)
     return out[:-1]
 
 

@@ -303,6 +303,12 @@ def test_string_kernel_finds_gapped_insults():
     assert worst("") == model.offset < 0 and worst(prose(999, 60)) < 0
 
 
+def test_short_words_do_not_hide_a_spaced_out_insult():
+    marks = toxicity.Landmarks(["idiot"])
+    for text in ("is an i d i o t", "he is an i d i o t", "h e i s a n i d i o t o r s o", "so - i 1 d , i o t"):
+        assert marks.sentences(text).max(initial=0) > 0.99, text
+
+
 @pytest.mark.parametrize("score,label,least", [(document_toxicity, "toxic", 0.85), (document_quality, "quality", 0.9)])
 def test_classifiers_rank_held_out_documents(spark, data_dir, score, label, least):
     tables = os.path.join(data_dir, "sf0.1")
