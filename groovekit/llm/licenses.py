@@ -30,7 +30,7 @@ NAMES = [
     ("lgpl", "lesser general public|library general public|lgpl", r"(?:gnu )?(?:lesser|library) general public licen[cs]e|(?:gnu )?lgpl"),
     ("gpl-3.0", "general public|gpl", r"(?:gnu )?general public licen[cs]e (?:version |v)?3(?: 0)?|(?:gnu )?gpl ?v?3(?: 0)?"),
     ("gpl-2.0", "general public|gpl", r"(?:gnu )?general public licen[cs]e (?:version |v)?2(?: 0)?|(?:gnu )?gpl ?v?2(?: 0)?"),
-    ("gpl", "gnu g", r"gnu general public licen[cs]e|gnu gpl"),
+    ("gpl", "general public|gpl", r"(?:gnu )?general public licen[cs]e|(?:gnu )?gpl"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("apache-2.0", "apache", r"apache(?: software)?(?: licen[cs]e)? (?:version |v)?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e (?:version |v)?1 1"),
@@ -91,6 +91,111 @@ FORMS = [
     (r"(?:{})", 0.6),
 ]
 
+#: Short names that mean a license only where one is stated: label, keywords and pattern.
+SHORT_NAMES = [
+    ("apache", "apache", r"apache"),
+    ("mit", " mit ", r"mit"),
+    ("bsd", "bsd", r"bsd"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("isc", " isc ", r"isc"),
+    ("zlib", "zlib", r"zlib"),
+    ("mpl-2.0", " mpl", r"mpl ?v?2(?: 0)?"),
+    ("mpl-1.1", " mpl", r"mpl ?v?1 1"),
+    ("mpl", " mpl ", r"mpl"),
+    ("epl-2.0", " epl", r"epl ?v?2(?: 0)?"),
+    ("epl-1.0", " epl", r"epl ?v?1(?: 0)?"),
+    ("eupl", "eupl", r"eupl(?: ?v?1 [12])?"),
+    ("gfdl", "fdl", r"(?:gnu )?g?fdl(?: ?v?1 [123])?"),
+    ("bsl-1.0", " bsl 1 0", r"bsl 1 0"),
+    ("busl-1.1", "busl", r"busl(?: 1 1)?"),
+    ("artistic-2.0", "artistic 2 0", r"artistic 2 0"),
+    ("python-2.0", " psf |python 2 0", r"psf(?: 2 0)?|python 2 0"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("openssl", "openssl", r"openssl"),
+    ("ofl-1.1", " ofl", r"ofl(?: 1 1)?"),
+    ("odbl-1.0", "odbl", r"odbl(?: ?v?1 0)?"),
+    ("odc-by-1.0", "odc by", r"odc by(?: ?v?1 0)?"),
+    ("cddl-1.0", "cddl", r"cddl(?: ?v?1 0)?"),
+    ("cpl-1.0", " cpl", r"cpl(?: ?v?1 0)?"),
+    ("ms-pl", "ms pl", r"ms pl"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+]
+SHORT_FORMS = [*FORMS[:3], (r"licen[cs]e (?:{})", 0.6), (r"(?:{}) licen[cs]ed", 0.8)]
+
+#: Telling sentences of the licenses' texts and notices, and their addresses: label, keywords, confidence and pattern.
+SENTENCES = [
+    ("bsl-1.0", "any person or organization obtaining", 0.95, r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsl-1.0", "source language processor", 0.9, r"machine executable object code generated by a source language processor"),
+    ("ofl-1.1", "copy of the font software", 0.95, r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("ofl-1.1", "neither the font software", 0.95, r"neither the font software nor any of its individual components"),
+    ("mit", "hereby granted free of charge", 0.9, r"permission is hereby granted free of charge(?: to any person obtaining a copy of this software and associated documentation files)?"),
+    ("mit", "substantial portions of the software", 0.9, r"this permission notice shall be included in all copies or substantial portions of the software"),
+    ("bsd-4-clause", "all advertising materials", 0.9, r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsd-3-clause", "endorse or promote products", 0.9, r"nor the names of its contributors may be used to endorse or promote products"),
+    ("bsd", "source and binary forms", 0.9, r"redistribution and use in source and binary forms(?: with or without modification are permitted)?"),
+    ("bsd", "redistributions of source code", 0.8, r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form", 0.8, r"redistributions in binary form must reproduce the above copyright notice"),
+    ("0bsd", "with or without fee", 0.95, r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided as is"),
+    ("isc", "with or without fee", 0.9, r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "without a written agreement", 0.9, r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "alter it and redistribute it freely", 0.95, r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("zlib", "must not be misrepresented", 0.9, r"the origin of this software must not be misrepresented"),
+    ("zlib", "altered source versions", 0.9, r"altered source versions must be plainly marked as such"),
+    ("agpl-3.0", "affero", 1.0, r"under the terms of the gnu affero general public license as published by the free software foundation either version 3"),
+    ("agpl-3.0", "network server software", 0.95, r"specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("lgpl-3.0", "lesser general public", 1.0, r"under the terms of the gnu lesser general public license as published by the free software foundation either version 3"),
+    ("lgpl-3.0", "lesser general public", 0.95, r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("lgpl-2.1", "lesser general public", 1.0, r"under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1"),
+    ("lgpl-2.0", "library general public", 1.0, r"under the terms of the gnu library general public license as published by the free software foundation either version 2"),
+    ("gpl-3.0", "general public", 1.0, r"under the terms of the gnu general public license as published by the free software foundation(?: either)? version 3"),
+    ("gpl-2.0", "general public", 1.0, r"under the terms of the gnu general public license as published by the free software foundation(?: either)? version 2"),
+    ("gpl-3.0", "free copyleft license", 0.95, r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("gpl", "take away your freedom", 0.8, r"the licenses for most software(?: and other practical works)? are designed to take away your freedom to share and change (?:it|the works)"),
+    ("gfdl", "modify this document", 0.95, r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("gfdl", "no invariant sections", 0.9, r"with no invariant sections no front cover texts and no back cover texts"),
+    ("apache-2.0", "except in compliance with the license", 0.9, r"you may not use this file except in compliance with the license"),
+    ("apache-2.0", "agreed to in writing software", 0.9, r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-2.0", "each contributor hereby grants to you", 0.9, r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("apache", "apache software foundation", 0.7, r"this product includes software developed (?:by|at) the apache software foundation"),
+    ("mpl-2.0", "mozilla", 1.0, r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", "copy of the mpl", 0.95, r"if a copy of the mpl was not distributed with this file"),
+    ("mpl-1.1", "mozilla", 1.0, r"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2.0", "eclipse", 1.0, r"made available under the terms of the eclipse public license v? ?2 0"),
+    ("epl-1.0", "eclipse", 1.0, r"made available under the terms of the eclipse public license v? ?1 0"),
+    ("cpl-1.0", "this common public", 0.95, r"the accompanying program is provided under the terms of this common public license"),
+    ("cddl-1.0", "development and distribution", 0.95, r"the contents of this file are subject to the terms of the common development and distribution license"),
+    ("unlicense", "unencumbered software", 0.95, r"this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish", 0.9, r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "as long as the name is changed", 0.9, r"changing it is allowed as long as the name is changed"),
+    ("openssl", "openssl project", 0.9, r"this product includes software developed by the openssl project"),
+    ("python-2.0", "psf is making python", 0.9, r"psf is making python available to licensee on an as is basis"),
+    ("artistic-2.0", "given free software package", 0.9, r"this license establishes the terms under which a given free software package may be copied"),
+    ("artistic-1.0", "conditions under which a package", 0.9, r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("busl-1.1", "non production use", 0.9, r"make non production use of the licensed work"),
+    ("ms-pl", "use of the accompanying software", 0.8, r"this license governs use of the accompanying software"),
+    ("odbl-1.0", "database contents license", 0.8, r"individual contents of the database are licensed under the database contents license"),
+    ("cc0-1.0", "neighboring rights", 0.9, r"waived all copyright and related or neighboring rights"),
+    ("cc0-1.0", "associated a work with this deed", 0.95, r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cc-by", "commons attribution", 0.9, r"creative commons attribution \d \d international public license"),
+    ("proprietary", "strictly prohibited", 0.8, r"unauthorized copying of this file via any medium is strictly prohibited"),
+    ("proprietary", "proprietary and confidential", 0.7, r"proprietary and confidential"),
+    ("cc-by-nc-nd", "creativecommons", 0.9, r"creativecommons org licenses by nc nd(?: \d \d)?"),
+    ("cc-by-nc-sa", "creativecommons", 0.9, r"creativecommons org licenses by nc sa(?: \d \d)?"),
+    ("cc-by-nc", "creativecommons", 0.9, r"creativecommons org licenses by nc(?: \d \d)?"),
+    ("cc-by-nd", "creativecommons", 0.9, r"creativecommons org licenses by nd(?: \d \d)?"),
+    ("cc-by-sa", "creativecommons", 0.9, r"creativecommons org licenses by sa(?: \d \d)?"),
+    ("cc-by", "creativecommons", 0.9, r"creativecommons org licenses by(?: \d \d)?"),
+    ("cc0-1.0", "creativecommons", 0.9, r"creativecommons org publicdomain zero(?: 1 0)?"),
+    ("apache-2.0", "apache org", 0.9, r"apache org licenses license 2 0"),
+    ("mit", "opensource org", 0.9, r"opensource org licenses? mit"),
+    ("bsd-3-clause", "opensource org", 0.9, r"opensource org licenses? bsd 3 clause"),
+    ("bsd-2-clause", "opensource org", 0.9, r"opensource org licenses? bsd 2 clause"),
+    ("agpl-3.0", "gnu org", 0.9, r"gnu org licenses agpl 3 0"),
+    ("lgpl-3.0", "gnu org", 0.9, r"gnu org licenses lgpl 3 0"),
+    ("gpl-3.0", "gnu org", 0.9, r"gnu org licenses gpl 3 0"),
+    ("mpl-2.0", "mozilla org", 0.9, r"mozilla org mpl 2 0"),
+]
+
 
 RULE = "array<struct<rank: int, label: string, keys: array<string>, sure: double, base: boolean, pattern: string>>"
 
@@ -98,6 +203,8 @@ RULE = "array<struct<rank: int, label: string, keys: array<string>, sure: double
 def signatures() -> list[tuple[str, str, float, bool, str]]:
     """Label, keywords, confidence, whether it is a counted phrase, and pattern; in order of priority."""
     stated = [(label, key, sure, False, form.format(name)) for form, sure in FORMS for label, key, name in NAMES]
+    stated += [(label, key, sure, False, form.format(name)) for form, sure in SHORT_FORMS for label, key, name in SHORT_NAMES]
+    stated += [(label, key, sure, False, pattern) for label, key, sure, pattern in SENTENCES]
     return stated + [(label, phrase, 0.7, True, phrase) for phrase, label in PHRASES.items()]
 
 

@@ -218,6 +218,16 @@ def test_license_names_without_the_word_license_are_found(spark):
     assert {r.doc_id: r.labels for r in out} == texts and all(r.score > 0 for r in out)
 
 
+def test_short_names_and_wordings_without_a_name_are_found(spark):
+    texts = {
+        "Licensed under the GPL.": "gpl", "SPDX-License-Identifier: MIT": "mit", "This module is BSD-licensed.": "bsd", "He studied at MIT.": "",
+        "Permission is hereby granted, free of charge, to any person": "mit", "Redistribution and use in source and binary forms": "bsd",
+        "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License": "gpl,gpl-3.0",
+    }
+    out = licenses.license_statements(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in out} == texts
+
+
 def test_longer_license_statement_suppresses_the_name_inside(spark):
     text = "Licensed under the GNU Lesser General Public License version 2.1, see there."
     row = licenses.license_statements(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
