@@ -94,7 +94,7 @@ def album_key(c: Column) -> Column:
 def artist_alias(c: Column) -> Column:
     """Resolve bracketed aliases in an artist credit.
 
-    The credit is split on `` / ``; a part holding an opening bracket is replaced
+    A credit without an opening bracket stays as it is, outer spaces included.  Any other is split on `` / ``; a part holding an opening bracket is replaced
     by the text from its first opening bracket to its last closing bracket (or
     to the end when the bracket is never closed); parts are trimmed and joined
     again with `` / ``.
@@ -111,7 +111,7 @@ def artist_alias(c: Column) -> Column:
             .otherwise(F.regexp_extract(p, unclosed, 1))
         )
 
-    return F.array_join(F.transform(F.split(c, " / "), one), " / ")
+    return F.when(~c.rlike(open_cls), c).otherwise(F.array_join(F.transform(F.split(c, " / "), one), " / "))
 
 
 def artist_key(c: Column) -> Column:

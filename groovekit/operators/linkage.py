@@ -62,9 +62,9 @@ def latest_hits(checked_search: DataFrame, max_hits: int = MAX_HITS) -> DataFram
     return latest_valid(checked_search, ["artist", "album"], F.slice(F.col("payload.albums.items"), 1, max_hits))
 
 
-def best_of_latest(latest: DataFrame) -> DataFrame:
-    """Ledger columns from ``latest_hits`` rows: the best hit (top score,
-    earliest position on ties); a response without hits gives null match
+def best_of_latest(latest: DataFrame, *more: Column) -> DataFrame:
+    """Ledger columns, and any ``more``, from ``latest_hits`` rows: the best hit (top
+    score, earliest position on ties); a response without hits gives null match
     fields and score 0."""
     df = with_query_keys(latest)
 
@@ -81,7 +81,7 @@ def best_of_latest(latest: DataFrame) -> DataFrame:
         best["id"].alias("album_id"),
         best["name"].alias("spotify_album"),
         F.array_join(best["artists"], " / ").alias("spotify_artist"),
-        F.coalesce(best["score"], F.lit(0)).cast("int").alias("precision_match"),
+        F.coalesce(best["score"], F.lit(0)).cast("int").alias("precision_match"), *more,
     )
 
 

@@ -50,7 +50,7 @@ def check_columns(columns: list[str], expected: list[str], contract: str = "orde
         raise SchemaMismatch(f"columns {list(columns)} do not meet the {contract} contract {list(expected)}")
 
 
-def _target_exists(spark: SparkSession, path: str) -> bool:
+def target_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -67,7 +67,7 @@ def write_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parqu
     """
     if mode not in ("error", "overwrite", "append"):
         raise ValueError(f"unknown mode {mode!r}")
-    if mode == "error" and _target_exists(df.sparkSession, path):
+    if mode == "error" and target_exists(df.sparkSession, path):
         raise FileExistsError(f"{path} exists; pass mode='overwrite' to replace it")
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode("errorifexists" if mode == "error" else mode)

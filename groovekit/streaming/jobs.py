@@ -123,8 +123,7 @@ def run_match_ledger(spark: SparkSession, tables_dir: str, out_dir: str, max_fil
     latest = L.latest_hits(checked)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = L.best_of_latest(batch).join(
-            batch.select("artist", "album", F.col("latest.response_id").alias("response_id")), ["artist", "album"])
+        rows = L.best_of_latest(batch, F.col("latest.response_id").alias("response_id"))
         upsert(table, rows, ["artist", "album"], batch_id, keep=lambda o, n: o["response_id"] > n["response_id"])
 
     run_available(_start(latest, out_dir, "ledger", handle))

@@ -56,6 +56,12 @@ def test_artist_alias(spark):
         "Tin Harbour / Ola Venn / Mirefield", "Zvezda Trio", "Quiet Ferry", "Bo", None]
 
 
+def test_credits_without_brackets_keep_their_outer_spaces(spark):
+    names = ["Lantern ", " Lantern", "Lantern / Ferry ", "Strand ", "Strand", "Strand [ Ferry ] "]
+    assert _apply(spark, names, K.artist_alias) == [*names[:5], "Ferry"]
+    assert _apply(spark, names, K.artist_key) == ["lantern", "lantern", "lantern/ferry", "str", "strand", "ferry"]
+
+
 def test_other_scripts_are_kept(spark):
     assert _apply(spark, ["Звезда", "ソラ"], K.artist_key) == ["звезда", "ソラ"]
 
