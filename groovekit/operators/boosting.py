@@ -165,21 +165,23 @@ def fit_boosted(train: DataFrame, how: Boosting = Boosting()) -> BoostedTrees:
 
     tasks = math.ceil(total / TASK_ROWS)
     rows = train.select("feature", "rating").repartition(tasks).rdd.mapPartitions(blocks).persist()
-    rounds = []
+    rounds, before = [], None
     for number in range(how.rounds):
         levels = []
         for _ in range(how.depth):
             above = [level[:2] for level in levels]
             sums = rows.map(lambda b, above=above: b.sums(above)).treeReduce(np.add)
             levels.append(best_splits(sums, how))
+            if before is not None:  # the first level has read and kept the new margins
+                before.unpersist()
+                before = None
         value, splits = leaf_values(sums, levels[-1], how), [level[:2] for level in levels]
         before, rows = rows, rows.map(lambda b, splits=splits, value=value: b.grown(splits, value)).persist()
         if number % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
             rows.checkpoint()
-        rows.count()
-        before.unpersist()
         rounds.append((*(np.concatenate([level[k] for level in levels], axis=1) for k in range(3)), value))
-    rows.unpersist()
+    for kept in (before, rows):
+        kept.unpersist()
     feature, edge, gain, value = (np.array(a) for a in zip(*rounds))
     ends = np.full((width, BINS + 1), np.inf)  # the last bin of a feature has no upper end
     for k, e in enumerate(edges):

@@ -101,9 +101,8 @@ def seed_ledger(charts: DataFrame) -> DataFrame:
     )
 
 
-def match(charts: DataFrame, checked_search: DataFrame) -> DataFrame:
-    """One ledger row per chart album: its best hit, or pending (all null)."""
-    best = best_matches(checked_search)
+def match(charts: DataFrame, best: DataFrame) -> DataFrame:
+    """One ledger row per chart album: its row of ``best_matches``, or pending (all null)."""
     return charts.select("artist", "album").join(best, ["artist", "album"], "left").select(*LEDGER_COLUMNS)
 
 

@@ -11,7 +11,7 @@ import time
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
+    DecisionTreeClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
     NaiveBayes, OneVsRest, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -46,14 +46,6 @@ def labelled(df: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     )
 
 
-def boosted_trees(depth: int = 5, rate: float = 0.1, rounds: int = 200, seed: int = SEED,
-                  parallelism: int = NUM_CLASSES) -> OneVsRest:
-    """Multiclass boosted trees: one binary boosted-tree model per class,
-    fitted in parallel."""
-    gbt = GBTClassifier(maxDepth=depth, stepSize=rate, maxIter=rounds, seed=seed)
-    return OneVsRest(classifier=gbt, parallelism=parallelism)
-
-
 def feedforward(layers: tuple[int, ...] = (256, 128, 64, 32), iters: int = 100, rate: float = 0.001,
                 batch: int = 8196, activation: bool = False, seed: int = SEED, l2: float = 0.01,
                 num_features: int | None = None, num_classes: int = NUM_CLASSES) -> Estimator:
@@ -111,17 +103,6 @@ def random_guess(test: DataFrame, classes: tuple[int, ...] = (3, 4), seed: int =
     )
 
 
-def feature_importance(ovr_model, names: list[str]) -> list[tuple[str, float]]:
-    """Mean importance per named feature over the per-class tree models,
-    normalised to sum 1."""
-    n = len(names)
-    total = [0.0] * n
-    for m in ovr_model.models:
-        total = [t + float(i) for t, i in zip(total, m.featureImportances.toArray(), strict=True)]
-    s = sum(total)
-    return [(names[i], (total[i] / s) if s > 0 else 0.0) for i in range(n)]
-
-
 def leaderboard_estimators(seed: int = SEED) -> dict[str, Estimator]:
     """Default classifiers compared on one split (the linear SVM is binary in
     MLlib, so it runs one-vs-rest over the six classes)."""

@@ -80,13 +80,14 @@ def complete_line() -> Column:
     return filled
 
 
-def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_votes: int = MIN_VOTES) -> DataFrame:
+def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_votes: int = MIN_VOTES,
+                 max_votes: int | None = None) -> DataFrame:
     """One clean row per exact (artist, album).
 
     In order: drop lines with a missing or empty field; parse the release date
     and drop lines that do not parse; keep the last line (largest entry_id)
     per album; parse the vote count and keep albums with at least
-    ``min_votes``; map the tags to genres.
+    ``min_votes`` and, if given, at most ``max_votes``; map the tags to genres.
     """
     df = entries.where((F.col("page") <= max_page) & complete_line()).select(
         "artist", "album", F.col("entry_id").alias("ord"),
@@ -95,6 +96,8 @@ def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_v
     )
     df = keep_one(df, ["artist", "album"], ["ord"], keep="last")
     df = df.withColumn("ratings_number", parse_votes(F.col("ratings"))).where(F.col("ratings_number") >= min_votes)
+    if max_votes is not None:
+        df = df.where(F.col("ratings_number") <= max_votes)
     return df.select(
         "artist", "album", "ord", "date", "rating", "ratings_number",
         G.map_genres(G.split_tags(F.col("genres")), maps).alias("genres"),
@@ -178,9 +181,14 @@ class AlbumBuild:
     def checked_search(self) -> DataFrame:
         return P.check_search(self.search_responses)
 
+    @cached_property
+    def best_hits(self) -> DataFrame:
+        """The best hit of every search that got a valid response, whatever the chart says."""
+        return L.best_matches(self.checked_search)
+
     @cached_property
     def ledger(self) -> DataFrame:
-        return L.match(self.clean_charts, self.checked_search)
+        return L.match(self.clean_charts, self.best_hits)
 
     # Catalogue tracks and audio ----------------------------------------------
     @cached_property

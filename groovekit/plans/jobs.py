@@ -12,7 +12,7 @@ import json
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovekit import schemas as S
@@ -35,25 +35,25 @@ RESUME_CUTOFF = "2023-07-01 00:00:00"
 log = logging.getLogger(__name__)
 
 
-def _written(df: DataFrame, spark: SparkSession, name: str, order_by: list | None = None,
+def written(df: DataFrame, spark: SparkSession, name: str, order_by: list | None = None,
              run: str | None = None) -> DataFrame:
     path = os.path.join(run or new_run_dir(spark, name), name)
     write_table(df, path, mode="error", order_by=order_by)
     return spark.read.parquet(path)
 
 
-def _report(table: DataFrame, run: str, name: str) -> DataFrame:
+def report(table: DataFrame, run: str, name: str) -> DataFrame:
     """Write a small report table (one row or a fixed grid) beside a job's
     output and log its rows; the table is bounded, so logging it is cheap."""
-    out = _written(table, table.sparkSession, name, run=run)
+    out = written(table, table.sparkSession, name, run=run)
     log.info("%s: %s", name, [r.asDict() for r in out.collect()])
     return out
 
 
-def _score_report(preds: DataFrame, run: str) -> None:
+def score_report(preds: DataFrame, run: str) -> None:
     """Test accuracy and the 6 x 6 confusion matrix of written predictions."""
-    _report(M.accuracy(preds), run, "accuracy")
-    _report(M.confusion(preds), run, "confusion")
+    report(M.accuracy(preds), run, "accuracy")
+    report(M.confusion(preds), run, "confusion")
 
 
 # Charts ---------------------------------------------------------------------
@@ -61,14 +61,14 @@ def ingest_chart_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw charts of 1980-1990, language 'en', pages 1-25, in chart order."""
     raw = AlbumBuild(spark, tables_dir).raw_charts
     check_columns(raw.columns, [f.name for f in S.RAW_CHARTS.fields] + ["rank"], "same_set")
-    out = _written(raw, spark, "raw_charts", order_by=["rank"])
+    out = written(raw, spark, "raw_charts", order_by=["rank"])
     return out.select("ord", "chart_year", "artist", "album", "date", "rating", "ratings_number", "genres", "rank")
 
 
 def clean_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean row per (artist, album): date, votes and mapped genres."""
     charts = AlbumBuild(spark, tables_dir).clean_charts
-    return _written(charts, spark, "clean_charts", order_by=["date", "ord"]).select(
+    return written(charts, spark, "clean_charts", order_by=["date", "ord"]).select(
         *[f.name for f in S.CLEAN_CHARTS.fields]
     )
 
@@ -111,7 +111,7 @@ def charts_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _checked_once(checked: DataFrame, spark: SparkSession, run: str) -> DataFrame:
     """Writes the checks, so that bodies are parsed once, and the quarantine of the invalid ones.
     The body is kept for those only."""
-    checks = _written(checked.withColumn("body", F.when(~F.col("valid"), F.col("body"))), spark, "checks", run=run)
+    checks = written(checked.withColumn("body", F.when(~F.col("valid"), F.col("body"))), spark, "checks", run=run)
     write_table(P.quarantine(checks), os.path.join(run, "quarantine"))
     return checks
 
@@ -177,8 +177,8 @@ def match_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match ledger: each clean chart album's best hit and score, written as a new snapshot."""
     b = AlbumBuild(spark, tables_dir)
     run = new_run_dir(spark, "ledger")
-    ledger = _written(b.ledger, spark, "ledger", run=run)
-    _report(L.ledger_counts(ledger), run, "ledger_counts")
+    ledger = written(b.ledger, spark, "ledger", run=run)
+    report(L.ledger_counts(ledger), run, "ledger_counts")
     return ledger.select(*S.LEDGER_COLUMNS)
 
 
@@ -221,12 +221,12 @@ def match_ledger_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 16 valid tracks per album that has at least 4."""
     ct = AlbumBuild(spark, tables_dir).clean_tracks
-    return _written(ct, spark, "clean_tracks", order_by=["album_id", "song_number"]).select(*S.CLEAN_TRACKS)
+    return written(ct, spark, "clean_tracks", order_by=["album_id", "song_number"]).select(*S.CLEAN_TRACKS)
 
 
 def clean_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-matched catalogue albums with their listed and clean track counts."""
-    return _written(AlbumBuild(spark, tables_dir).clean_albums, spark, "clean_albums").select(*S.CLEAN_ALBUMS)
+    return written(AlbumBuild(spark, tables_dir).clean_albums, spark, "clean_albums").select(*S.CLEAN_ALBUMS)
 
 
 def _pending_albums(b: AlbumBuild) -> DataFrame:
@@ -264,13 +264,13 @@ def pending_audio_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_lookup_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending album lookups in request batches of 20 (written as a work table)."""
     out = batches(_pending_albums(AlbumBuild(spark, tables_dir)), "album_id", "seq", 20)
-    return _written(out, spark, "track_batches", order_by=["batch"]).select("batch", "ids", "n")
+    return written(out, spark, "track_batches", order_by=["batch"]).select("batch", "ids", "n")
 
 
 def audio_lookup_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending song lookups in request batches of 100 (written as a work table)."""
     out = batches(_pending_songs(AlbumBuild(spark, tables_dir)), "song_id", "seq", 100)
-    return _written(out, spark, "audio_batches", order_by=["batch"]).select("batch", "ids", "n")
+    return written(out, spark, "audio_batches", order_by=["batch"]).select("batch", "ids", "n")
 
 
 # Features and datasets ------------------------------------------------------
@@ -287,7 +287,7 @@ def album_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled audio, padded to 16 slots per album by repeating its tracks."""
     tf = AlbumBuild(spark, tables_dir).track_features
-    return _written(tf, spark, "track_features", order_by=["album_id", "slot"]).select(*S.TRACK_FEATURES)
+    return written(tf, spark, "track_features", order_by=["album_id", "slot"]).select(*S.TRACK_FEATURES)
 
 
 def track_features_mean_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,7 +410,7 @@ def lyrics_stats_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "lyrics_resumed")
     before = keep_one(spark.read.parquet(os.path.join(tables_dir, "lyrics_stats_before.parquet")), ["album_id"], ["stat_id"])
     to_do = b.lyrics_albums.join(before, "album_id", "left_anti").checkpoint()
-    _report(to_do.agg(F.count(F.lit(1)).alias("to_look_up")), run, "to_do")
+    report(to_do.agg(F.count(F.lit(1)).alias("to_look_up")), run, "to_do")
     answers = b.checked_lyrics.where(F.col("valid") | (F.col("status") == 404)).drop("body")
     answers = answers.join(to_do.select("album_id"), "album_id", "left_semi").checkpoint()
     corpus = P.ingest_lyrics(answers).checkpoint()
@@ -419,11 +419,11 @@ def lyrics_stats_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = answers.select("album_id").distinct().join(kept, "album_id", "left").select(
         "album_id", F.coalesce("kept", F.lit(0)).cast("int").alias("number_of_fetched_lyrics"), F.lit(True).alias("resumed"))
     earlier = before.select("album_id", "number_of_fetched_lyrics", F.lit(False).alias("resumed"))
-    return _written(earlier.unionByName(found), spark, "lyrics_stats", run=run)
+    return written(earlier.unionByName(found), spark, "lyrics_stats", run=run)
 
 
 # Models ---------------------------------------------------------------------
-def _labelled_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def labelled_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train and test sides, each checkpointed to the shared checkpoint folder:
     iterative fitting then starts from written rows, not from the build's
     lineage, and a lost executor recomputes from the checkpoint."""
@@ -434,49 +434,22 @@ def _labelled_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def _fit_boosted(spark: SparkSession, tables_dir: str):
-    b = AlbumBuild(spark, tables_dir)
-    train, test = _labelled_split(b.dataset_aggregated)
-    model = M.boosted_trees().fit(train)
-    model.write().overwrite().save(os.path.join(new_run_dir(spark, "boosted_trees"), "model"))
-    return b, model, test
-
-
-def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Boosted trees (depth 5, rate 0.1, 200 rounds, six classes) on the
-    aggregated layout; predicted class and per-class scores of test albums."""
-    _, model, test = _fit_boosted(spark, tables_dir)
-    run = new_run_dir(spark, "boosted_predictions")
-    preds = _written(M.predictions(model, test), spark, "predictions", run=run)
-    _score_report(preds, run)
-    return preds
-
-
-def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Named features of the aggregated layout ranked by boosted-tree importance."""
-    b, model, _ = _fit_boosted(spark, tables_dir)
-    rows = M.feature_importance(model, b.dataset_aggregated_names)
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def train_feedforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dense classifier (linear, as its layers have no activation) on the
     flat layout; predicted class of test albums."""
     b = AlbumBuild(spark, tables_dir)
-    train, test = _labelled_split(b.dataset_flat)
+    train, test = labelled_split(b.dataset_flat)
     model = M.feedforward().fit(train)
     run = new_run_dir(spark, "feedforward_predictions")
-    preds = _written(M.predictions(model, test, with_scores=False), spark, "predictions", run=run)
-    _score_report(preds, run)
+    preds = written(M.predictions(model, test, with_scores=False), spark, "predictions", run=run)
+    score_report(preds, run)
     return preds
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default classifiers fitted on one split of the flat layout, with test scores."""
     b = AlbumBuild(spark, tables_dir)
-    train, test = _labelled_split(b.dataset_flat)
+    train, test = labelled_split(b.dataset_flat)
     rows = M.fit_leaderboard(train, test)
     return spark.createDataFrame(
         rows, "model string, accuracy double, balanced_accuracy double, weighted_f1 double, fit_seconds double")

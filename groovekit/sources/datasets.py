@@ -15,22 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAYOUTS = ("flatten", "agg_flatten", "single")
+LYRICS_LAYOUT = "lyrics"  # the flat layout with the album's lyrics beside it; Parquet only
 
 
 def write_dataset(df: DataFrame, names: list[str], path: str, layout: str, mode: str = "error") -> str:
     """Write one layout as Parquet, CSV and a JSON list of names; returns its folder."""
-    if layout not in LAYOUTS:
+    if layout not in (*LAYOUTS, LYRICS_LAYOUT):
         raise ValueError(f"unknown layout {layout!r}")
     base = os.path.join(path, layout)
     wmode = "errorifexists" if mode == "error" else mode
     df.write.mode(wmode).parquet(os.path.join(base, "parquet"))
     spark = df.sparkSession
-    # The CSV copy is made from the written Parquet, so the build runs once.
-    written = spark.read.parquet(os.path.join(base, "parquet"))
-    (
-        written.withColumn("feature", F.to_json(F.col("feature")))
-        .write.mode(wmode).option("header", True).option("escape", '"').csv(os.path.join(base, "csv"))
-    )
+    if layout != LYRICS_LAYOUT:
+        # The CSV copy is made from the written Parquet, so the build runs once.
+        written = spark.read.parquet(os.path.join(base, "parquet"))
+        (
+            written.withColumn("feature", F.to_json(F.col("feature")))
+            .write.mode(wmode).option("header", True).option("escape", '"').csv(os.path.join(base, "csv"))
+        )
     spark.createDataFrame([(json.dumps(names),)], "value string").coalesce(1).write.mode(wmode).text(
         os.path.join(base, "names")
     )

@@ -57,6 +57,14 @@ def target_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """A folder inside ``path`` that holds a finished write, if there is one."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    copies = [st.getPath() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return next((c.toString() for c in copies if fs.exists(c.suffix("/_SUCCESS"))), None)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parquet",
                 order_by: list | None = None) -> None:
     """Write a stage table.

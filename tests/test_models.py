@@ -67,13 +67,3 @@ def test_feedforward_beats_baseline_and_repeats(spark, data_dir):
     assert acc >= acc_base
     again = {r["album_id"]: (r["rating"], r["predicted"]) for r in jobs.train_feedforward(spark, tables).collect()}
     assert again == preds
-
-
-def test_feature_importance_normalised_and_zero_for_constant(spark):
-    # Made-up rows: the class follows feature "a"; "flat" never changes.
-    rows = [(float(k % 3), [float(k % 3) + 0.1 * (k % 2), 1.0, float(k % 5)]) for k in range(60)]
-    df = spark.createDataFrame(rows, "label double, f array<double>").withColumn("features", array_to_vector("f"))
-    model = M.boosted_trees(depth=2, rounds=3, parallelism=1).fit(df)
-    imp = dict(M.feature_importance(model, ["a", "flat", "noise"]))
-    assert abs(sum(imp.values()) - 1.0) < 1e-9
-    assert imp["flat"] == 0.0 and imp["a"] > imp["noise"]
