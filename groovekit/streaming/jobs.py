@@ -2,7 +2,7 @@
 
 Each stream keeps its running result in Spark's state store (a streaming
 aggregate per key, emitted in ``update`` mode) and merges the changed keys into
-a snapshot table in ``foreachBatch``.  The checkpoint and the tables live in
+a keyed table in ``foreachBatch``.  The checkpoint and the tables live in
 one folder; calling a ``run_*`` function again with the same folder resumes
 from the checkpoint without losing or repeating rows.
 
@@ -22,7 +22,7 @@ from groovekit.config import new_run_dir
 from groovekit.operators import linkage as L
 from groovekit.plans.build import MAX_PAGE, AlbumBuild
 from groovekit.sources import payloads as P
-from groovekit.streaming.tables import SnapshotTable, read_stream, run_available, upsert
+from groovekit.streaming.tables import KeyedTable, read_stream, run_available
 
 LEDGER_DDL = (
     "album string, artist string, album_id string, spotify_album string, spotify_artist string, "
@@ -47,10 +47,10 @@ LATEST_CHARTS_DDL = (
 )
 
 
-def run_latest_charts(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> SnapshotTable:
+def run_latest_charts(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> KeyedTable:
     """Keep, per exact (artist, album), the line with the largest entry_id
     (not the latest scrape time) and the number of lines seen."""
-    table = SnapshotTable(spark, os.path.join(out_dir, "latest_charts"), LATEST_CHARTS_DDL)
+    table = KeyedTable(spark, os.path.join(out_dir, "latest_charts"), LATEST_CHARTS_DDL, ["artist", "album"])
     lines = read_stream(spark, tables_dir, "chart_entries", max_files).where(F.col("page") <= MAX_PAGE)
     agg = lines.groupBy("artist", "album").agg(
         F.max_by(F.struct("entry_id", "scraped_at", "rym_rating", "ratings"), F.col("entry_id")).alias("last"),
@@ -58,7 +58,7 @@ def run_latest_charts(spark: SparkSession, tables_dir: str, out_dir: str, max_fi
     ).select("artist", "album", "last.*", "lines")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, ["artist", "album"], batch_id)
+        table.upsert(batch, batch_id)
 
     run_available(_start(agg, out_dir, "latest_charts", handle))
     return table
@@ -75,10 +75,10 @@ SONGS_DDL = "song_id string, response_id bigint, " + ", ".join(
 ) + ", ord bigint"
 
 
-def run_audio_ingest(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> SnapshotTable:
+def run_audio_ingest(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> KeyedTable:
     """Insert each song's first landed audio record (smallest ord) into the
     song table; redelivered responses are dropped and invalid ones quarantined."""
-    table = SnapshotTable(spark, os.path.join(out_dir, "songs"), SONGS_DDL)
+    table = KeyedTable(spark, os.path.join(out_dir, "songs"), SONGS_DDL, ["song_id"])
     responses = read_stream(spark, tables_dir, "audio_responses", max_files)
     # Redeliveries are identical rows: the first-record aggregate is unchanged
     # by them, and the quarantine drops them with its own dedup state.
@@ -96,7 +96,7 @@ def run_audio_ingest(spark: SparkSession, tables_dir: str, out_dir: str, max_fil
     ).select("song_id", "r.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, ["song_id"], batch_id, keep=lambda o, n: o["ord"] <= n["ord"])
+        table.upsert(batch, batch_id, keep=lambda o, n: o["ord"] <= n["ord"])
 
     run_available(_start(first, out_dir, "songs", handle))
     run_available(q1)
@@ -110,10 +110,10 @@ def stream_audio_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Match ledger from search responses -------------------------------------------
-def run_match_ledger(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> SnapshotTable:
+def run_match_ledger(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> KeyedTable:
     """Keep each query's best hit from its largest-response_id valid response;
     a response older than one already seen for the query changes nothing."""
-    table = SnapshotTable(spark, os.path.join(out_dir, "ledger_updates"), LEDGER_DDL + ", response_id bigint")
+    table = KeyedTable(spark, os.path.join(out_dir, "ledger_updates"), LEDGER_DDL + ", response_id bigint", ["artist", "album"])
     checked = P.check_search(read_stream(spark, tables_dir, "search_responses", max_files))
     q1 = (
         checked.where(~F.col("valid")).drop("payload").writeStream.format("parquet").outputMode("append")
@@ -124,7 +124,7 @@ def run_match_ledger(spark: SparkSession, tables_dir: str, out_dir: str, max_fil
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = L.best_of_latest(batch, F.col("latest.response_id").alias("response_id"))
-        upsert(table, rows, ["artist", "album"], batch_id, keep=lambda o, n: o["response_id"] > n["response_id"])
+        table.upsert(rows, batch_id, keep=lambda o, n: o["response_id"] > n["response_id"])
 
     run_available(_start(latest, out_dir, "ledger", handle))
     run_available(q1)
@@ -142,10 +142,10 @@ def stream_match_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 COVERAGE_DDL = "album_id string, last_id bigint, status int, kept bigint"
 
 
-def run_lyrics_coverage(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> SnapshotTable:
+def run_lyrics_coverage(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> KeyedTable:
     """Per album: status of its largest-response_id response and kept tracks of
     its largest-response_id valid response."""
-    table = SnapshotTable(spark, os.path.join(out_dir, "lyrics_stats"), COVERAGE_DDL + ", valid_id bigint")
+    table = KeyedTable(spark, os.path.join(out_dir, "lyrics_stats"), COVERAGE_DDL + ", valid_id bigint", ["album_id"])
     checked = P.check_lyrics(read_stream(spark, tables_dir, "lyrics_responses", max_files))
     tracks = F.col("payload.tracks")
     kept = F.size(F.filter(tracks, lambda t: (F.coalesce(t["song"]["lyrics"], F.lit("")) != "")
@@ -160,7 +160,7 @@ def run_lyrics_coverage(spark: SparkSession, tables_dir: str, out_dir: str, max_
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, ["album_id"], batch_id)
+        table.upsert(batch, batch_id)
 
     run_available(_start(per, out_dir, "lyrics_stats", handle))
     return table

@@ -11,6 +11,7 @@ from groovekit.plans import jobs
 from groovekit.plans.build import AlbumBuild
 from groovekit.schemas import AUDIO
 from groovekit.streaming import jobs as S
+from groovekit.streaming.tables import KeyedTable
 
 
 def _land(df, folder, part):
@@ -75,3 +76,35 @@ def test_match_ledger_stream_ignores_older_responses(spark, small):
     got = charts.join(table.latest().drop("response_id"), ["artist", "album"], "left")
     want = jobs.match_albums(spark, small)
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_lyrics_coverage_resumes_without_losing_albums(spark, small):
+    root, src, slices = _landed_folder(spark, small, "lyrics_responses", [F.col("response_id") % 2 == k for k in (1, 0)])
+    table_dir, out = os.path.join(root, "lyrics_responses.parquet"), os.path.join(root, "out")
+    _land(slices[0], table_dir, 0)
+    S.run_lyrics_coverage(spark, root, out)
+    _land(slices[1], table_dir, 1)
+    got = S.run_lyrics_coverage(spark, root, out).latest()
+    last = src.groupBy("album_id").agg(F.max_by("status", "response_id").alias("status"), F.max("response_id").alias("last_id"))
+    assert sorted(got.select(*last.columns).collect()) == sorted(last.collect())
+
+
+def test_keyed_table_rewrites_touched_buckets_and_drops_old_ones(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "table")
+    table = KeyedTable(spark, path, "k long, v string", ["k"], buckets=8)
+    row = lambda k, v: spark.createDataFrame([(k, v)], "k long, v string")
+    assert table.latest().collect() == []
+    table.upsert(spark.range(100).select(F.col("id").alias("k"), F.lit("a").alias("v")), 0)
+    for batch in (1, 2, 3):
+        table.upsert(row(7, f"b{batch}"), batch)
+        files = {f for f in table.latest().inputFiles()}
+        assert sum(f"/{batch:012d}-" in f for f in files) == 1  # one bucket; the others stay where they were
+    table.upsert(row(7, "again"), 3)  # a batch that was entered already
+    assert {r.k: r.v for r in table.latest().collect()} == {k: "b3" if k == 7 else "a" for k in range(100)}
+    assert len(os.listdir(os.path.join(path, "data"))) == 3  # the first batch, and the last two
+    # Another object goes on from there, with the number of buckets it finds, and removes nothing it did not write.
+    other = KeyedTable(spark, path, "k long, v string", ["k"], buckets=3)
+    other.upsert(row(7, "a"), 4, keep=lambda o, n: o["v"] > n["v"])
+    other.upsert(row(200, "new"), 5)
+    assert {r.k: r.v for r in other.latest().collect()} == {k: "b3" if k == 7 else "a" for k in range(100)} | {200: "new"}
+    assert len(os.listdir(os.path.join(path, "data"))) == 5
