@@ -102,8 +102,10 @@ def seed_ledger(charts: DataFrame) -> DataFrame:
 
 
 def match(charts: DataFrame, best: DataFrame) -> DataFrame:
-    """One ledger row per chart album: its row of ``best_matches``, or pending (all null)."""
-    return charts.select("artist", "album").join(best, ["artist", "album"], "left").select(*LEDGER_COLUMNS)
+    """One ledger row per chart album: its row of ``best_matches``, or pending (all null).  The other
+    columns of the charts follow."""
+    more = [c for c in charts.columns if c not in LEDGER_COLUMNS]
+    return charts.join(best, ["artist", "album"], "left").select(*LEDGER_COLUMNS, *more)
 
 
 def update_ledger(charts: DataFrame, ledger: DataFrame | None, results: DataFrame) -> DataFrame:

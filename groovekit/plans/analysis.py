@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groovekit.config import new_run_dir
+from groovekit.config import new_run_dir, work_root
 from groovekit.functions import rules as R
 from groovekit.operators import genres as G
 from groovekit.operators import profiling as X
@@ -79,12 +79,10 @@ def audio_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Albums per raw tag and per mapped genre of the clean charts."""
     b = AlbumBuild(spark, tables_dir)
-    kept = b.clean_charts.join(
-        b.chart_entries.select(F.col("entry_id").alias("ord"), F.col("genres").alias("raw")), "ord"
-    )
-    raw = G.genre_counts(kept.select(G.split_tags(F.col("raw")).alias("g")), "g").withColumn("kind", F.lit("raw"))
-    mapped = G.genre_counts(b.clean_charts, "genres").withColumn("kind", F.lit("mapped"))
-    return raw.unionByName(mapped).select("kind", "genre", "albums")
+    tags = G.split_tags(F.col("genres"))
+    kinds = [F.struct(F.lit("raw").alias("kind"), tags.alias("g")), F.struct(F.lit("mapped").alias("kind"), G.map_genres(tags, b.maps).alias("g"))]
+    both = b.latest_lines.select(F.inline(F.array(*kinds)))
+    return both.select("kind", F.explode(F.array_distinct("g")).alias("genre")).groupBy("kind", "genre").agg(F.count("*").alias("albums"))
 
 
 def prune_rare_genres(spark: SparkSession, tables_dir: str, min_count: int = RARE_GENRE_MIN) -> DataFrame:
@@ -173,8 +171,7 @@ def genre_map_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = AlbumBuild(spark, tables_dir)
     path = os.path.join(new_run_dir(spark, "genre_map"), "genre_map.json")
     G.write_genre_map(b.genre_rules, path)
-    lines = b.chart_entries.select(F.col("entry_id").alias("ord"), "genres").join(b.clean_charts.select("ord"), "ord")
-    tags = lines.select(F.transform(G.split_tags(F.col("genres")), F.lower).alias("tags"))
+    tags = b.latest_lines.select(F.transform(G.split_tags(F.col("genres")), F.lower).alias("tags"))
     albums = G.genre_counts(tags, "tags").where(F.col("genre") != "")
     status = F.when(F.col("mapped").isNull(), "missing").when(F.col("albums").isNull(), "unused").otherwise("used")
     return G.genre_map_entries(spark, path).join(albums, "genre", "full").select(
@@ -189,9 +186,8 @@ def dataset_exclusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wanted = F.col("page") <= MAX_PAGE
     scraped = b.chart_entries.groupBy("artist", "album").agg(
         F.max(wanted).alias("wanted"), F.max(wanted & complete_line()).alias("complete"))
-    ledger = b.ledger.join(b.clean_charts.select("artist", "album", "date", "ord"), ["artist", "album"])
     matched = F.col("album_id").isNotNull() & F.col("spotify_album").isNotNull() & F.col("spotify_artist").isNotNull()
-    ledger = ledger.withColumns({"matched": matched & F.col("precision_match").isNotNull(), "place": F.struct("date", "ord")})
+    ledger = b.ledger.withColumns({"matched": matched & F.col("precision_match").isNotNull(), "place": F.struct("date", "ord")})
     first = ledger.where("matched").groupBy("album_id").agg(F.min("place").alias("first"))
     listed = b.first_listings.select("album_id").distinct().withColumn("listed", F.lit(True))
     usable = b.stored_clean_tracks.select("album_id").distinct().withColumn("usable", F.lit(True))
@@ -210,8 +206,7 @@ def dataset_exclusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart albums per match score (null for pending) and release decade."""
     b = AlbumBuild(spark, tables_dir)
-    j = b.ledger.join(b.clean_charts.select("artist", "album", "date"), ["artist", "album"])
-    counts = j.groupBy(
+    counts = b.ledger.groupBy(
         (F.floor(F.year("date") / 10) * 10).cast("int").alias("decade_start"),
         F.col("precision_match").alias("score"),
     ).agg(F.count(F.lit(1)).alias("albums"))
@@ -245,6 +240,8 @@ def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def artist_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chart artist: albums, searched, strongly matched and clean albums."""
     b = AlbumBuild(spark, tables_dir)
+    work_root(spark)
+    b.ledger = b.ledger.checkpoint()  # it is counted, and the clean albums come from it
     clean = b.clean_albums.select("album", "artist").distinct().withColumn("_clean", F.lit(1))
     j = b.ledger.join(clean, ["album", "artist"], "left")
     return j.groupBy("artist").agg(

@@ -28,7 +28,7 @@ from groovekit.operators import linkage as L
 from groovekit.operators import sequences as Q
 from groovekit.operators.dedupe import drop_incomplete, keep_one
 from groovekit.operators.ranking import position, top_n
-from groovekit.schemas import AUDIO, LEDGER_COLUMNS
+from groovekit.schemas import AUDIO, CLEAN_ALBUMS, LEDGER_COLUMNS
 from groovekit.sources import payloads as P
 from groovekit.sources.tables import read_landed
 
@@ -80,14 +80,14 @@ def complete_line() -> Column:
     return filled
 
 
-def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_votes: int = MIN_VOTES,
+def latest_lines(entries: DataFrame, max_page: int = MAX_PAGE, min_votes: int = MIN_VOTES,
                  max_votes: int | None = None) -> DataFrame:
-    """One clean row per exact (artist, album).
+    """The last usable line per exact (artist, album), with its tags as scraped.
 
     In order: drop lines with a missing or empty field; parse the release date
     and drop lines that do not parse; keep the last line (largest entry_id)
     per album; parse the vote count and keep albums with at least
-    ``min_votes`` and, if given, at most ``max_votes``; map the tags to genres.
+    ``min_votes`` and, if given, at most ``max_votes``.
     """
     df = entries.where((F.col("page") <= max_page) & complete_line()).select(
         "artist", "album", F.col("entry_id").alias("ord"),
@@ -98,10 +98,12 @@ def clean_charts(entries: DataFrame, maps: dict, max_page: int = MAX_PAGE, min_v
     df = df.withColumn("ratings_number", parse_votes(F.col("ratings"))).where(F.col("ratings_number") >= min_votes)
     if max_votes is not None:
         df = df.where(F.col("ratings_number") <= max_votes)
-    return df.select(
-        "artist", "album", "ord", "date", "rating", "ratings_number",
-        G.map_genres(G.split_tags(F.col("genres")), maps).alias("genres"),
-    )
+    return df.select("artist", "album", "ord", "date", "rating", "ratings_number", "genres")
+
+
+def clean_charts(lines: DataFrame, maps: dict) -> DataFrame:
+    """The rows of ``latest_lines`` with their tags mapped to genres."""
+    return lines.withColumn("genres", G.map_genres(G.split_tags(F.col("genres")), maps))
 
 
 def repaired_audio(audio: DataFrame) -> DataFrame:
@@ -117,14 +119,12 @@ def clean_audio(audio: DataFrame) -> DataFrame:
     return repaired_audio(audio).where(R.keep_audio())
 
 
-def clean_tracks(tracks: DataFrame, audio: DataFrame, min_tracks: int = MIN_TRACKS,
+def clean_tracks(first_listings: DataFrame, audio: DataFrame, min_tracks: int = MIN_TRACKS,
                  max_tracks: int = MAX_TRACKS) -> DataFrame:
     """Clean audio joined to the first listing of each song; albums with at
     least ``min_tracks`` joined songs keep the ``max_tracks`` with the largest
     song numbers (smaller audio ord wins ties).  Keeps the audio ``ord``."""
-    listing = keep_one(tracks, ["song_id"], ["ord"], keep="first").select(
-        "song_id", "album_id", "song_name", "song_number", "song_artists_number"
-    )
+    listing = first_listings.select("song_id", "album_id", "song_name", "song_number", "song_artists_number")
     joined = clean_audio(audio).join(listing, "song_id").where(F.col("album_id").isNotNull())
     kept = top_n(joined, "album_id", max_tracks, [F.col("song_number").desc(), F.col("ord").asc()])
     counted = kept.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("album_id")))
@@ -172,9 +172,13 @@ class AlbumBuild:
         """Raw charts of every year and language, first 25 pages, for profiling."""
         return ingest_charts(self.chart_entries, None, None, None, with_rank=False)
 
+    @cached_property
+    def latest_lines(self) -> DataFrame:
+        return latest_lines(self.chart_entries)
+
     @cached_property
     def clean_charts(self) -> DataFrame:
-        return clean_charts(self.chart_entries, self.maps)
+        return clean_charts(self.latest_lines, self.maps)
 
     # Linkage -----------------------------------------------------------------
     @cached_property
@@ -188,6 +192,7 @@ class AlbumBuild:
 
     @cached_property
     def ledger(self) -> DataFrame:
+        """The match of every clean chart album, beside its chart row."""
         return L.match(self.clean_charts, self.best_hits)
 
     # Catalogue tracks and audio ----------------------------------------------
@@ -204,7 +209,10 @@ class AlbumBuild:
 
     @cached_property
     def first_listings(self) -> DataFrame:
-        return keep_one(self.tracks, ["song_id"], ["ord"], keep="first")
+        """The first listing of each song, checkpointed to the shared checkpoint folder: clean tracks and
+        track counts both start from it, and the track payloads are parsed once per job."""
+        work_root(self.spark)
+        return keep_one(self.tracks, ["song_id"], ["ord"], keep="first").checkpoint(eager=True)
 
     @cached_property
     def checked_audio(self) -> DataFrame:
@@ -219,43 +227,36 @@ class AlbumBuild:
     @cached_property
     def clean_tracks(self) -> DataFrame:
         """Clean tracks with the audio ``ord`` kept for ordering."""
-        return clean_tracks(self.tracks, self.audio)
+        return clean_tracks(self.first_listings, self.audio)
 
-    def _chart_order(self, ledger_rows: DataFrame) -> DataFrame:
-        return ledger_rows.join(self.clean_charts.select("artist", "album", "date", "ord"), ["artist", "album"])
-
-    def _clean_albums(self, clean_tracks: DataFrame) -> DataFrame:
+    def _matched_albums(self, clean_tracks: DataFrame) -> DataFrame:
         """First complete ledger row per album_id in chart (date, ord) order,
         matched at score 3 or more, with its listed and clean track counts."""
-        rows = self._chart_order(drop_incomplete(self.ledger))
+        rows = drop_incomplete(self.ledger, LEDGER_COLUMNS)
         first = keep_one(rows, ["album_id"], ["date", "ord"], keep="first")
         first = first.where(F.col("precision_match") >= DATASET_SCORE)
         num_tracks = self.first_listings.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_tracks"))
         num_features = clean_tracks.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_features"))
-        return first.join(num_tracks, "album_id").join(num_features, "album_id").select(
-            "album_id", "album", "artist", "spotify_album", "spotify_artist", "precision_match",
-            "num_tracks", "num_features",
-        )
+        return first.join(num_tracks, "album_id").join(num_features, "album_id")
 
     @cached_property
     def clean_albums(self) -> DataFrame:
-        return self._clean_albums(self.clean_tracks)
+        return self._matched_albums(self.clean_tracks).select(*CLEAN_ALBUMS)
 
     # Features ----------------------------------------------------------------
     @cached_property
     def stored_clean_tracks(self) -> DataFrame:
         """Clean tracks checkpointed to the shared checkpoint folder.  The
         feature stages read them twice (album track counts and the padded
-        sequences); from the checkpoint, the track and audio payloads are
-        parsed once per job."""
+        sequences); from the checkpoint, the audio payloads are parsed once per job."""
         work_root(self.spark)
         return self.clean_tracks.checkpoint(eager=True)
 
     @cached_property
     def feature_albums(self) -> DataFrame:
-        """Clean albums as the feature stages read them: counted from the
+        """Clean albums with their chart row, as the feature stages read them: counted from the
         checkpointed clean tracks."""
-        return self._clean_albums(self.stored_clean_tracks)
+        return self._matched_albums(self.stored_clean_tracks)
 
     @cached_property
     def _album_rows(self) -> DataFrame:
@@ -263,7 +264,7 @@ class AlbumBuild:
         action) and the album features, so it is checkpointed to the shared
         checkpoint folder: the build up to here runs once per job."""
         work_root(self.spark)
-        rows = self.feature_albums.select("album_id", "artist", "album").join(self.clean_charts, ["artist", "album"])
+        rows = self.feature_albums.select("album_id", "artist", "album", "date", "rating", "genres")
         return rows.checkpoint(eager=True)
 
     @cached_property
@@ -332,7 +333,7 @@ class AlbumBuild:
     def lyrics_albums(self) -> DataFrame:
         """Well-matched albums (score 3 or more), first per album_id in chart
         order, with the strings used to look their lyrics up."""
-        rows = self._chart_order(self.ledger.where(F.col("precision_match") >= DATASET_SCORE))
+        rows = self.ledger.where(F.col("precision_match") >= DATASET_SCORE)
         first = keep_one(rows, ["album_id"], ["date", "ord"], keep="first")
         return first.select(
             "album_id", "spotify_album", "spotify_artist",

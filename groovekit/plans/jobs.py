@@ -177,7 +177,7 @@ def match_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match ledger: each clean chart album's best hit and score, written as a new snapshot."""
     b = AlbumBuild(spark, tables_dir)
     run = new_run_dir(spark, "ledger")
-    ledger = written(b.ledger, spark, "ledger", run=run)
+    ledger = written(b.ledger_rows(), spark, "ledger", run=run)
     report(L.ledger_counts(ledger), run, "ledger_counts")
     return ledger.select(*S.LEDGER_COLUMNS)
 
@@ -186,7 +186,7 @@ def _resume(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     first_build = AlbumBuild(spark, tables_dir, search_before=RESUME_CUTOFF)
     run = new_run_dir(spark, "ledger")
     first_path = os.path.join(run, "snapshot-0")
-    write_table(first_build.ledger, first_path)
+    write_table(first_build.ledger_rows(), first_path)
     first = spark.read.parquet(first_path)
     full = AlbumBuild(spark, tables_dir)
     updated_path = os.path.join(run, "snapshot-1")
@@ -230,9 +230,7 @@ def clean_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pending_albums(b: AlbumBuild) -> DataFrame:
-    rows = b._chart_order(
-        b.ledger.where((F.col("precision_match") >= LOOKUP_SCORE) & F.col("album_id").isNotNull())
-    )
+    rows = b.ledger.where((F.col("precision_match") >= LOOKUP_SCORE) & F.col("album_id").isNotNull())
     first = rows.groupBy("album_id").agg(F.min(F.struct("date", "ord")).alias("_o"))
     done = (
         b.checked_tracks.where("valid")

@@ -24,8 +24,7 @@ from groovekit.operators import genres as G
 from groovekit.operators import linkage as L
 from groovekit.operators import sequences as Q
 from groovekit.operators.dedupe import drop_incomplete, keep_one
-from groovekit.plans.build import MAX_PAGE, AlbumBuild, clean_charts, complete_line
-from groovekit.schemas import LEDGER_COLUMNS
+from groovekit.plans.build import MAX_PAGE, AlbumBuild, complete_line
 from groovekit.sources import payloads as P
 from groovekit.sources.datasets import write_dataset
 from groovekit.sources.tables import target_exists, write_table
@@ -75,9 +74,8 @@ class ReducedBuild(AlbumBuild):
         listings = keep_one(listings, ["song_id"], ["ord"])
         if albums is not None:  # a title or song may have moved to another album
             hits, listings = (df.join(albums, "album_id", "left_semi") for df in (hits, listings))
-        self.clean_charts = clean_charts(charts, maps).checkpoint()
-        self.ledger = self.clean_charts.select(*PAIR).join(hits, PAIR).select(*LEDGER_COLUMNS)
-        self.tracks, self.audio = listings, records
+        self.chart_entries, self.best_hits = charts, hits
+        self.first_listings, self.audio = listings.checkpoint(), records
 
     @cached_property
     def album_parts(self) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groovekit.operators.dedupe import keep_one
 from groovekit.plans.build import AlbumBuild
 from groovekit.sources import payloads as P
 from groovekit.sources.datasets import write_dataset
@@ -62,6 +63,11 @@ class StoredBuild(AlbumBuild):
         self._quarantined("tracks", self.checked_tracks)
         return self._stored("tracks", lambda: AlbumBuild.tracks.func(self).dropDuplicates(["ord"]))
 
+    @cached_property
+    def first_listings(self) -> DataFrame:
+        """From the written tracks, so they need no checkpoint."""
+        return keep_one(self.tracks, ["song_id"], ["ord"])
+
     @cached_property
     def audio(self) -> DataFrame:
         self._quarantined("audio", self.checked_audio)
@@ -83,8 +89,8 @@ class StoredBuild(AlbumBuild):
 
     @cached_property
     def feature_albums(self) -> DataFrame:
-        """The written clean albums stage."""
-        return self.clean_albums
+        """The written clean albums stage with its chart rows."""
+        return self.clean_albums.join(self.clean_charts, ["artist", "album"])
 
     @cached_property
     def vocabulary(self) -> list[str]:

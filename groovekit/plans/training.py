@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from groovekit.config import new_run_dir, work_root
 from groovekit.operators import models as M
 from groovekit.operators.boosting import BoostedTrees, Boosting, fit_boosted, scored
-from groovekit.plans.build import MIN_VOTES, AlbumBuild, clean_charts
+from groovekit.plans.build import MIN_VOTES, AlbumBuild, latest_lines
 from groovekit.plans.jobs import labelled_split, report, score_report, written
 from groovekit.sources.datasets import LYRICS_LAYOUT, write_dataset
 from groovekit.sources.tables import finished_copy
@@ -69,11 +69,12 @@ class UnratedBuild(AlbumBuild):
     def __init__(self, rated: AlbumBuild):
         super().__init__(rated.spark, rated.tables_dir)
         self.maps, self.vocabulary = rated.maps, rated.vocabulary
-        self.best_hits, self.stored_clean_tracks = rated.best_hits, rated.stored_clean_tracks
+        self.best_hits, self.first_listings = rated.best_hits, rated.first_listings
+        self.stored_clean_tracks = rated.stored_clean_tracks
 
     @cached_property
-    def clean_charts(self) -> DataFrame:
-        return clean_charts(self.chart_entries, self.maps, min_votes=0, max_votes=MIN_VOTES - 1)
+    def latest_lines(self) -> DataFrame:
+        return latest_lines(self.chart_entries, min_votes=0, max_votes=MIN_VOTES - 1)
 
 
 def predict_unrated_albums(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ LANDED = (
 )
 
 
+CSV_FILE_ROWS = 500_000
+
+
 def landed_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -83,7 +86,7 @@ def write_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parqu
         writer.parquet(path)
     elif fmt == "csv":
         (
-            writer.option("header", True).option("escape", '"')
+            writer.option("header", True).option("escape", '"').option("maxRecordsPerFile", CSV_FILE_ROWS)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
@@ -105,7 +108,8 @@ def _csv_safe(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", order_by: list | None = None) -> None:
-    """Headered CSV sink; quotes are doubled and arrays joined with ','."""
+    """Headered CSV sink; quotes are doubled and arrays joined with ','.  Files are bounded in rows, since
+    one with quoted line breaks is read by one task."""
     write_table(_csv_safe(df), path, mode=mode, fmt="csv", order_by=order_by)
 
 

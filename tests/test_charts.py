@@ -8,7 +8,7 @@ import tempfile
 
 from groovekit import schemas as S
 from groovekit.operators import genres as G
-from groovekit.plans.build import clean_charts, ingest_charts
+from groovekit.plans.build import clean_charts, latest_lines, ingest_charts
 from groovekit.sources.tables import read_csv, write_csv
 
 ENTRY_DDL = ("entry_id bigint, scraped_at timestamp, chart_year int, page int, position int, language string, "
@@ -33,7 +33,7 @@ def test_clean_charts_steps_in_order(spark):
         (7, "A", "Four", "TBA", 3.5, "80", "Art Folk"),
         (8, "A ", "One", "1993", 3.5, "", "Art Folk"),
     ]
-    out = {r["album"]: r for r in clean_charts(_entries(spark, rows), MAPS).collect()}
+    out = {r["album"]: r for r in clean_charts(latest_lines(_entries(spark, rows)), MAPS).collect()}
     assert set(out) == {"One", "Three"}
     assert out["One"]["date"] == dt.date(1990, 9, 5)
     assert out["One"]["ratings_number"] == 1234
