@@ -21,6 +21,9 @@ from groovekit.llm.components import stored
 GRID = 32  # exponents tried at once; each pass narrows the bracket this many times
 PASSES = 5
 SLICE_ROWS = 10_000  # rows whose running token sums are made together
+#: Scripts without spaces between words: each character is a token, like a run of any others.
+SINGLE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"[{SINGLE}]|[^\s{SINGLE}]+"
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,8 @@ class Mix:
 
     evenness: entropy of the weights, as a share of that of equal weights.
     repeats: how often a source may be run through; this limit goes before the evenness.
-    budget: tokens in all; None for the least at which every document is used.
+    budget: tokens in all; None for the least at which every document is used.  It is refused if it
+        cannot be reached within the repeats.
     block: tokens of a block of the stream.
     """
 
@@ -66,16 +70,19 @@ def mixture(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_col:
     """One row per use of a document: the id, ``source``, ``tokens``, ``epoch`` (from 0, the
     permutation it is taken from), ``block`` of the stream and ``position`` in that block.
 
-    A token is a word here, and a text has at least one, so empty and null texts take part.  Rows
+    A token is a word here, or a character of a script without spaces, and a text has at least one, so
+    empty and null texts take part.  Rows
     with a null source form a source of their own; rows with the same id are used separately.  A
     source whose last permutation does not fit whole is cut where its tokens are used up.
     """
     rows = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(r"\S+"))).cast("long").alias("tokens"),
+        F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(TOKEN))).cast("long").alias("tokens"),
         F.monotonically_increasing_id().alias("row"),
     ))
     count, total = rows.agg(F.count("*"), F.sum("tokens")).first()
+    if mix.budget is not None and mix.budget > mix.repeats * (total or 0):
+        raise ValueError(f"a budget of {mix.budget} tokens needs more than {mix.repeats} uses of the {total or 0} there are")
     totals = stored(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")).withColumn("share", F.col("tokens") / F.lit(total or 1)))
     exponent = tempered_exponent(totals, mix)
     power = F.pow("share", F.lit(exponent))

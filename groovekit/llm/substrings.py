@@ -1,23 +1,26 @@
-"""Removal of passages that repeat across a corpus.
-
-A passage repeats if a window of ``min_words`` words of it stands elsewhere too, whatever the
-sentences and lines around it.  Every window of every text is hashed, so a shared passage is cut
-from its first shared word to its last.  The text with the smallest id keeps it, at its first place.
-
-Texts are dealt into parts by id, and the hashes of a part into buckets.  A part sends each hash
-once, so a passage that very many texts share costs a bucket no more than one row a part.
+"""Removal of lines and paragraphs that repeat across a corpus.
+
+Texts are cut into units: lines, and in longer lines pieces whose borders follow from the words around
+them, so that a passage has the same borders wherever it stands.  Each unit's words are normalised and
+hashed.  The digests are grouped over all texts, the text with the smallest id keeps a unit at its first
+place, and every other place of it is a repeat.  A text loses runs of neighbouring repeats that are long
+enough; a short phrase or line that stands elsewhere too remains.  A cut begins and ends at unit borders,
+so of a passage inside a longer line a few words can stay at either end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-PART_CHARS = 4_000_000
+LEAST_WORDS = 5  # of a unit inside a line; the last one of a line takes a shorter rest with it
+MOST_WORDS = 64  # between places that can be borders, as in a text of one repeated word
+BORDERS = 4  # one in so many places between words can be a border
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
 
 #: 1 for white space, 2 for characters of scripts without spaces between words (each is half a word), 0 for others.
@@ -55,136 +58,101 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word starts, the word after each window's last, and each window's hash; the
-    k-th window starts at the k-th word.  Case and the width of white space make no difference."""
+def units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each unit starts (and the text ends), its words, and its digest.  Case and the width of
+    white space make no difference."""
     low = text.lower()
     if len(low) != len(text):
         low = "".join(c.lower()[0] for c in text)
     codes = np.frombuffer(low.encode("utf-32-le", "replace"), np.uint32)
     kind = KIND[codes]
-    before = np.concatenate([[1], kind[:-1]])
-    starts = np.flatnonzero((kind == 2) | (kind == 0) & (before != 0))
-    stops = np.flatnonzero((kind == 2) | (kind == 0) & (np.concatenate([kind[1:], [1]]) != 0)) + 1
+    around = np.concatenate([[1], kind, [1]])
+    starts = np.flatnonzero((kind == 2) | (kind == 0) & (around[:-2] != 0))
+    if not len(starts):
+        return np.array([len(text)]), np.zeros(0), np.zeros(0, np.int64)
+    stops = np.flatnonzero((kind == 2) | (kind == 0) & (around[2:] != 0)) + 1
     words = range_hashes(mixed(codes + np.uint64(1)), starts, stops)
-    halves = np.concatenate([[0], np.cumsum(np.where(kind[starts] == 2, 1, 2))])
-    ends = np.searchsorted(halves, halves[:-1] + 2 * min_words)
-    ends = ends[ends <= len(words)]
-    return starts, ends, range_hashes(words, np.arange(len(ends)), ends).view(np.int64)
-
-
-def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` words lie in one of the windows."""
-    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
-
-
-def joined(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *parts])
-
-
-def lists(values: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct keys of values sorted by key, and the list of values of each."""
-    distinct, first = np.unique(keys, return_index=True)
-    return distinct, pa.ListArray.from_arrays(pa.array([*first, len(keys)], pa.int32()), values)
-
-
-def repeated_spans(texts: list[str], ids: np.ndarray, elsewhere: np.ndarray, min_words: int) -> list[list[tuple[int, int]]]:
-    """Spans to cut from each text: passages that a text with a smaller id has, or the text itself
-    before.  ``ids`` are numbers in the order of the texts; ``elsewhere`` has the hashes of windows
-    that smaller ids outside of these texts have."""
-    found = [windows(t, min_words) for t in texts]
-    edges = np.cumsum([0, *(len(s) for s, _, _ in found)])  # words are numbered through all texts
-    row = np.repeat(np.arange(len(texts)), [len(h) for _, _, h in found])
-    start = joined([a + np.arange(len(h)) for a, (_, _, h) in zip(edges, found)])
-    end = joined([a + e for a, (_, e, _) in zip(edges, found)])
-    distinct, first, which, times = np.unique(joined([h for _, _, h in found]), return_index=True, return_inverse=True, return_counts=True)
-    again = np.isin(distinct, elsewhere)[which] | (ids[row[first[which]]] != ids[row])
-    cut = covered(start[again], end[again], edges[-1])
-    own = np.flatnonzero(~again & (times[which] > 1))
-    _, at, group, n = np.unique(which[own] * len(texts) + row[own], return_index=True, return_inverse=True, return_counts=True)
-    later = np.ones(len(own), bool)
-    later[at] = False
-    kept = own[at[n > 1]]
-    cut |= covered(start[own[later]], end[own[later]], edges[-1]) & ~covered(start[kept], end[kept], edges[-1])
-    spans = []
-    for text, a, b, (starts, _, _) in zip(texts, edges, edges[1:], found):
-        turns = np.flatnonzero(np.diff(cut[a:b], prepend=False, append=False))
-        places = np.append(starts, len(text))
-        places[0] = 0
-        spans.append([(int(x), int(y)) for x, y in places[turns].reshape(-1, 2)])
-    return spans
+    count = np.cumsum(np.where(kind[starts] == 2, 0.5, 1.0))
+    line = np.cumsum(codes == 10)[starts]
+    closes = np.append(line[1:] != line[:-1], True)
+    border = mixed(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(BORDERS) == 0
+    places = np.flatnonzero(closes | np.append(border, True))
+    gaps = np.flatnonzero(np.diff(places, prepend=-1) > MOST_WORDS)
+    places = np.union1d(places, [p for g in gaps for p in range((places[g - 1] if g else -1) + MOST_WORDS, places[g], MOST_WORDS)]).astype(int)
+    ends, last, opened = [], 0.0, 0.0
+    for word, total, close in zip((places + 1).tolist(), count[places].tolist(), closes[places].tolist()):
+        if total - last >= LEAST_WORDS or close and last == opened:
+            ends.append(word)
+            last = total
+        elif close:
+            ends[-1] = word
+        if close:
+            last = opened = total
+    ends = np.array(ends)
+    firsts = np.concatenate([[0], ends[:-1]])
+    at = np.append(starts[firsts], len(text))
+    at[0] = 0
+    return at, np.diff(count[ends - 1], prepend=0.0), range_hashes(words, firsts, ends).view(np.int64)
+
+
+def repeated_spans(text: str, repeats: list[int], min_words: int) -> list[tuple[int, int]]:
+    """The spans of runs of neighbouring repeated units that have at least ``min_words`` words."""
+    at, words, _ = units(text)
+    cut = np.zeros(len(words), bool)
+    cut[repeats] = True
+    runs = np.flatnonzero(np.diff(cut, prepend=False, append=False)).reshape(-1, 2)
+    return [(int(at[a]), int(at[b])) for a, b in runs if words[a:b].sum() >= min_words]
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 16, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """All rows and columns, with repeats cut from the text, and ``removed``: the spans
     ``{start, end}`` cut, as character offsets into the original text.
 
-    A null text stays null, and a text that only repeats others becomes empty.  Rows that share an
-    id count as one document.  A row without an id has no rank: it is neither compared nor cut.
-    A column named ``removed`` in the input is replaced.
+    A null text stays null, and a text that only repeats others becomes empty.  Rows that share id and
+    text count as one document and are cut alike; of different texts with one id, either may rank first.
+    A row without an id has no rank: it is neither compared nor cut.  A column named ``removed`` in the
+    input is replaced.
     """
     columns = [c for c in docs.columns if c != "removed"]
     original = docs.select([docs[c] for c in columns])
     id_at, text_at = columns.index(id_col), columns.index(text_col)
-    chars = original.agg(F.sum(F.length(text_col))).first()[0] or 0
-    parts = chars // PART_CHARS + 1
-    dealt = original.toDF(*(f"c{k}" for k in range(len(columns))))
-    key = F.when(F.col(f"c{id_at}").isNull(), F.xxhash64(f"c{text_at}")).otherwise(F.xxhash64(f"c{id_at}"))
-    dealt = dealt.withColumn("part", F.pmod(key, F.lit(parts)))
-
-    def ranked(table: pa.Table) -> tuple[np.ndarray, pa.Array, list[str]]:
-        """Places, ids and texts of the rows that have both, by id."""
-        ids, texts = (table.column(f"c{k}").combine_chunks() for k in (id_at, text_at))
-        rows = pc.sort_indices(ids).to_numpy()
-        rows = rows[pc.and_(ids.is_valid(), texts.is_valid()).to_numpy(zero_copy_only=False)[rows]]
-        return rows, ids.take(pa.array(rows)), texts.take(pa.array(rows)).to_pylist()
-
-    def hashes(table: pa.Table) -> pa.Table:
-        _, ids, texts = ranked(table)
-        found = [windows(t, min_words)[2] for t in texts]
-        row = np.repeat(np.arange(len(texts)), [len(h) for h in found])
-        values = joined(found)
-        first = np.sort(np.unique(values, return_index=True)[1])  # of the smallest id
-        values, row = values[first], row[first]
-        bucket = (mixed(values.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        buckets, sent = lists(pa.array(values[order]), bucket[order])
-        _, owners = lists(ids.take(pa.array(row[order])), bucket[order])
-        part = pa.array(np.full(len(buckets), table.column("part")[0].as_py()))
-        return pa.table({"bucket": buckets, "sender": part, "hashes": sent, "owners": owners})
-
-    def beaten(table: pa.Table) -> pa.Table:
-        """The hashes of each part that a smaller id in another part has."""
-        sent, owners = table.column("hashes").combine_chunks(), table.column("owners").combine_chunks()
-        sender = np.repeat(table.column("sender").to_numpy(), pc.list_value_length(sent).to_numpy())
-        values, rank = sent.flatten().to_numpy(), pc.rank(owners.flatten(), tiebreaker="dense").to_numpy()
-        order = np.lexsort((rank, values))
-        lost = order[1:][values[order[1:]] == values[order[:-1]]]
-        lost = lost[np.argsort(sender[lost], kind="stable")]
-        senders, found = lists(pa.array(values[lost]), sender[lost])
-        return pa.table({"sender": senders, "hashes": found})
-
-    def cutting(table: pa.Table, others: pa.Table) -> pa.Table:
-        rows, ids, texts = ranked(table)
-        elsewhere = joined([h.values.to_numpy() for h in others.column("hashes")])
-        number = pc.rank(ids, tiebreaker="dense").to_numpy()
-        column = table.column(f"c{text_at}")
-        left, removed = column.to_pylist(), [[] for _ in range(table.num_rows)]
-        for i, text, spans in zip(rows, texts, repeated_spans(texts, number, elsewhere, min_words)):
-            edges = [0, *(x for span in spans for x in span), len(text)]
-            left[i] = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            removed[i] = [{"start": a, "end": b} for a, b in spans]
-        arrays = [table.column(f"c{k}") for k in range(len(columns))]
-        arrays[text_at] = pa.array(left, column.type)
-        spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.table([*arrays, pa.array(removed, spans_type)], [*columns, "removed"])
-
+    rows = original.toDF(*(f"c{k}" for k in range(len(columns))))
+    rows = rows.withColumn("own", F.struct(F.col(f"c{id_at}").alias("id"), F.xxhash64(f"c{text_at}").alias("hash")))
     kind = original.schema[id_col].dataType.simpleString()
-    sent = dealt.groupBy("part").applyInArrow(hashes, f"bucket long, sender long, hashes array<long>, owners array<{kind}>")
-    lost = sent.groupBy("bucket").applyInArrow(beaten, "sender long, hashes array<long>")
-    return dealt.groupBy("part").cogroup(lost.groupBy("sender")).applyInArrow(cutting, original.schema.add("removed", SPANS))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [units(t)[2] for t in batch.column(2).to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]), pa.int64())
+            place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(f)) for f in found)])
+            digest = np.concatenate([np.zeros(0, np.int64), *found])
+            columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(place, pa.int32()), pa.array(digest)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "place", "digest"])
+
+    ranked = rows.where(F.col("own.id").isNotNull() & F.col(f"c{text_at}").isNotNull())
+    found = ranked.select("own.id", "own.hash", f"c{text_at}").mapInArrow(digests, f"id {kind}, hash long, place int, digest long")
+    where = F.struct("id", "hash", "place")
+    first = found.groupBy("digest").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first <> last")
+    again = found.join(first.select("digest", "first"), "digest").where(where != F.col("first"))
+    repeats = again.groupBy(F.struct("id", "hash").alias("own")).agg(F.collect_set("place").alias("repeats"))
+
+    def cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, removed = batch.column(text_at).to_pylist(), []
+            for i, places in enumerate(batch.column("repeats").to_pylist()):
+                spans = repeated_spans(texts[i], places, min_words) if places else []
+                if spans:
+                    edges = [0, *(x for span in spans for x in span), len(texts[i])]
+                    texts[i] = "".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
+                removed.append([{"start": a, "end": b} for a, b in spans])
+            arrays = batch.columns[: len(columns)]
+            arrays[text_at] = pa.array(texts, batch.column(text_at).type)
+            spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(removed, spans_type)], [*columns, "removed"])
+
+    return rows.join(repeats, "own", "left").drop("own").mapInArrow(cutting, original.schema.add("removed", SPANS))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

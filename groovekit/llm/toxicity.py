@@ -186,8 +186,13 @@ def fit_toxicity(texts: list[str], toxic: list[int], n_landmarks: int = 48) -> T
 
     A label holds for a text, not for each sentence: in a toxic text the sentence that looks
     worst so far counts as toxic and the others are left out, and this repeats until settled.
+    Without texts of both labels there is nothing to tell apart: every text then scores 0.5, or
+    the one label there is.
     """
     y = np.array(toxic, dtype=int)
+    if len(set(toxic)) < 2:
+        only = {(): 0.0, (0,): -20.0, (1,): 20.0}[tuple(set(toxic))]
+        return ToxicityModel(["-"], np.zeros(1), 0.0, np.array([0.0, 0.0, only]))
     words = choose_landmarks(texts, y, n_landmarks)
     marks = Landmarks(words)
     values, vectors = np.linalg.eigh(marks.kernel(words))

@@ -90,7 +90,7 @@ def test_near_copies_of_odd_rows(docs):
 
 def test_repeated_passages_go_once_and_offsets_fit(spark):
     passage = prose(5, 60) + "."
-    texts = {1: "Own beginning of one. " + passage, 2: prose(6, 40) + ". " + passage + " " + prose(7, 40), 3: prose(8, 200), 4: passage, 5: None}
+    texts = {1: "Own beginning of one.\n" + passage, 2: prose(6, 40) + ".\n" + passage + "\n" + prose(7, 40), 3: prose(8, 200), 4: passage, 5: None}
     out = {r.doc_id: r for r in substrings.drop_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert out[1].text == texts[1] and out[3].text == texts[3] and out[3].removed == []
     assert out[4].text == "" and out[5].text is None
@@ -98,27 +98,53 @@ def test_repeated_passages_go_once_and_offsets_fit(spark):
     assert passage[:200] in cut and len(out[2].text) == len(texts[2]) - len(cut)
 
 
-def test_shared_passages_are_cut_to_their_true_ends(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "PART_CHARS", 3000)  # several parts
-    passage = prose(5, 60).replace(".", "")
-    chinese = "".join(chr(0x4E00 + random.Random(k).randrange(5000)) for k in range(40))
-    texts = {
-        1: f"One begins {passage} and ends.", 2: f"Two {passage} goes on.", 3: ". ".join(passage.split()), 4: "x. " + ". ".join(passage.split()) + ". y",
-        5: "甲" + chinese + "乙", 6: "丙" + chinese + "丁",
-        9: f"{prose(9, 30)} middle {prose(9, 30)}", 10: "ha " * 50,
-    }
-    texts |= {k: prose(k, 300) for k in range(20, 40)}
-    out = {r.doc_id: r.text for r in substrings.drop_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    assert out[2] == "Two goes on." and out[4].split() == ["x.", passage.split()[-1] + ".", "y"] and out[6] == "丙丁"
-    assert out[9] == f"{prose(9, 30)} middle " and out[10] == "ha " * 8
-    assert all(out[k] == texts[k] for k in (1, 3, 5, *range(20, 40)))
+def test_repeats_match_a_search_of_all_earlier_units(spark):
+    """Made-up texts of common lines, shared passages inside lines, and words of their own."""
+    r = random.Random(8)
+    shared = [prose(300 + k, r.randrange(3, 90)) for k in range(12)]
+    texts = {}
+    for k in range(80):
+        parts = [r.choice(shared) if r.random() < 0.4 else prose(1000 + 20 * k + j, r.randrange(1, 40)) for j in range(r.randrange(6))]
+        texts[k] = "".join(p + r.choice([" ", "\n", "\n\n"]) for p in parts)
+    texts |= {90: "ha " * 500, 91: "ha " * 700, 92: "甲" + "".join(chr(0x4E00 + k * 37) for k in range(90)), 93: "乙" + "".join(chr(0x4E00 + k * 37) for k in range(90))}
+    seen, expected = set(), {}
+    for k in sorted(texts):
+        at, words, digests = substrings.units(texts[k])
+        assert at[-1] == len(texts[k]) and sum(words) <= len(texts[k].split()) + 91
+        again = []
+        for d in digests.tolist():
+            again.append(d in seen)
+            seen.add(d)
+        spans, first = [], 0
+        while first < len(again):
+            end = first
+            while end < len(again) and again[end]:
+                end += 1
+            if sum(words[first:end]) >= 16:
+                spans.append((at[first], at[end]))
+            first = max(end, first + 1)
+        expected[k] = spans
+    out = substrings.drop_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)).collect()
+    assert {row.doc_id: [tuple(s) for s in row.removed] for row in out} == expected
+    left = {row.doc_id: row.text for row in out}
+    assert len(left[91]) < len(texts[91]) / 2 and len(left[93]) < 30 and left[90] != ""
+
+
+def test_passages_inside_longer_lines_go_and_short_phrases_stay(spark):
+    phrase, passages = "as was said in the hall before", [prose(400 + k, 50).replace(".", "") for k in range(30)]
+    rows = [(2 * k, f"{prose(600 + k, 15)} {p} {prose(700 + k, 25)}") for k, p in enumerate(passages)]
+    rows += [(2 * k + 1, f"{prose(800 + k, 20)} {phrase} {prose(840 + k, 7)} {p} {prose(880 + k, 12)}") for k, p in enumerate(passages)]
+    out = {r.doc_id: r.text for r in substrings.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[k] == text for k, text in rows if k % 2 == 0)
+    assert all(phrase in out[2 * k + 1] and prose(800 + k, 20) in out[2 * k + 1] for k in range(30))
+    assert sum(p in out[2 * k + 1] for k, p in enumerate(passages)) <= 1
 
 
 def test_own_short_lines_between_repeats_stay(spark):
     head, foot = "This header stands above very many of the lists.", "This footer stands below very many of the lists."
     listed = "\n".join(f"item{k} own{k}." for k in range(50))
     rows = [(1, f"{head}\n{foot}"), (2, f"{head}\n{listed}\n{foot}")]
-    out = dict(substrings.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    out = dict(substrings.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=8).select("doc_id", "text").collect())
     assert out == {1: rows[0][1], 2: listed + "\n"}
 
 
