@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables) and returns the documents it keeps; ``run`` writes every
 stage's result to the shared folder and reads it back for the next.
+
+Null texts count as empty.  Rows with one id are judged together where a stage keeps or drops by id: all
+go, or all stay.  Rows without an id are never dropped.  Other columns, whatever their names, are kept.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from groovekit.config import new_run_dir
 from groovekit.llm.bpe import encode, read_vocabulary
+from groovekit.llm.components import stored
 from groovekit.llm.mixing import mixture
 from groovekit.llm.quality import quality, trained_quality
 from groovekit.llm.simhash import simhash_groups
@@ -39,9 +43,13 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mixture uses them: each at least once, those of small sources up to
-    twice."""
-    uses = mixture(docs).select(F.col("doc_id").alias("used"))
-    return docs.join(uses, F.col("doc_id").eqNullSafe(F.col("used"))).select(docs.columns)
+    twice.  They are written in the order of the mixture, so a file holds a stretch of mixed text.
+
+    Rows are told apart by a number of their own; those that share an id are used separately.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    uses = mixture(rows.select("row", "document.text", "document.source"), id_col="row").select("row", "block", "position")
+    return rows.join(uses, "row").orderBy("block", "position").select("document.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
