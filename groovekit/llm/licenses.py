@@ -197,6 +197,7 @@ SENTENCES = [
 ]
 
 
+LONGEST = 64  # words; no signature matches more
 RULE = "array<struct<rank: int, label: string, keys: array<string>, sure: double, base: boolean, pattern: string>>"
 
 
@@ -249,13 +250,13 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("place.hit"))
 
     order = Window.partitionBy("row").orderBy("start", F.desc("end"), "rank")
-    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.max("end").over(before) >= F.col("end"), F.lit(False)))
-    outer = F.when(~F.col("inside"), F.struct("start", "end", "rank"))
-    rows = rows.withColumn("left", F.last(outer, True).over(before)).withColumn("right", F.first(outer, True).over(after))
-    crossed = (F.col("left.end") > F.col("start")) & (F.col("left.rank") < F.col("rank"))
-    crossed = F.coalesce(crossed, F.lit(False)) | F.coalesce((F.col("right.start") < F.col("end")) & (F.col("right.rank") < F.col("rank")), F.lit(False))
-    stays = ~F.col("inside") & ~crossed
+    # Finds that cross another start less than the longest one away from it.
+    around = Window.partitionBy("row").orderBy("start").rangeBetween(-LONGEST, LONGEST)
+    rows = rows.withColumn("near", F.collect_list(F.when(~F.col("inside"), F.struct("start", "end", "rank"))).over(around))
+    prior = lambda o: (o["start"] < F.col("end")) & (o["end"] > F.col("start")) & (o["rank"] < F.col("rank"))
+    stays = ~F.col("inside") & ~F.exists("near", prior)
 
     joined = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return rows.groupBy("row", F.col("id").alias(id_col), "n_words").agg(

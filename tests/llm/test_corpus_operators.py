@@ -233,6 +233,31 @@ def test_every_license_signature_implies_a_keyword():
     for _, keys, _, _, pattern in licenses.signatures():
         for text in spellings(pattern):
             assert re.fullmatch(pattern, text) and any(k in f" {text} " for k in keys.split("|")), text
+            assert len(text.split()) < licenses.LONGEST
+
+
+def test_license_labels_match_a_search_of_all_pairs_of_finds(spark):
+    r = random.Random(11)
+    rules = licenses.signatures()
+    known = [t for *_, pattern in r.sample(rules, 90) for t in spellings(pattern)[:2]]
+    texts = {}
+    for k in range(150):
+        words = " ".join(r.choice(known) for _ in range(r.randrange(1, 6))).split()
+        texts[k] = " ".join(w for w in words if r.random() < 0.97)  # also statements that run into each other
+    texts[150] = "licensed under the gnu general public license version 2 or later mit license apache license"
+    out = {x.doc_id: x for x in licenses.license_statements(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    for k, text in texts.items():
+        plain = f" {re.sub(licenses.SEPARATOR, ' ', text.lower()).strip()} "
+        found = []
+        for rank, (label, _, sure, base, pattern) in enumerate(rules):
+            for m in re.finditer(f" (?:{pattern})(?= )", plain):
+                start = plain[: m.start()].count(" ")
+                found.append((start, start + m[0].count(" "), rank, label, sure, base))
+        inside = lambda a: any(b[0] <= a[0] and b[1] >= a[1] and (b[0], -b[1], b[2]) < (a[0], -a[1], a[2]) for b in found)
+        outer = [a for a in found if not inside(a)]
+        stays = [a for a in found if a[5] or a in outer and not any(b[0] < a[1] and b[1] > a[0] and b[2] < a[2] for b in outer)]
+        assert out[k].labels == ",".join(sorted({a[3] for a in stays})), text
+        assert out[k].score == max((a[4] for a in stays), default=0.0)
 
 
 def test_license_names_without_the_word_license_are_found(spark):
