@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovekit.llm.components import stored
@@ -22,8 +22,7 @@ GRID = 32  # exponents tried at once; each pass narrows the bracket this many ti
 PASSES = 5
 SLICE_ROWS = 10_000  # rows whose running token sums are made together
 #: Scripts without spaces between words: each character is a token, like a run of any others.
-SINGLE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-TOKEN = rf"[{SINGLE}]|[^\s{SINGLE}]+"
+SINGLE = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 @dataclass(frozen=True)
@@ -66,6 +65,13 @@ def tempered_exponent(totals: DataFrame, mix: Mix) -> float:
     return high
 
 
+def token_count(text: Column) -> Column:
+    """Words, or characters of scripts without spaces; few texts have those, so the others are spared the
+    longer pattern."""
+    words = F.regexp_count(text, F.lit(r"\S+"))
+    return F.when(text.rlike(f"[{SINGLE}]"), F.regexp_count(text, F.lit(rf"[{SINGLE}]|[^\s{SINGLE}]+"))).otherwise(words)
+
+
 def mixture(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per use of a document: the id, ``source``, ``tokens``, ``epoch`` (from 0, the
     permutation it is taken from), ``block`` of the stream and ``position`` in that block.
@@ -77,7 +83,7 @@ def mixture(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_col:
     """
     rows = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(TOKEN))).cast("long").alias("tokens"),
+        F.greatest(F.lit(1), token_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")))).cast("long").alias("tokens"),
         F.monotonically_increasing_id().alias("row"),
     ))
     count, total = rows.agg(F.count("*"), F.sum("tokens")).first()
