@@ -189,7 +189,7 @@ def dataset_exclusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = F.col("album_id").isNotNull() & F.col("spotify_album").isNotNull() & F.col("spotify_artist").isNotNull()
     ledger = b.ledger.withColumns({"matched": matched & F.col("precision_match").isNotNull(), "place": F.struct("date", "ord")})
     first = ledger.where("matched").groupBy("album_id").agg(F.min("place").alias("first"))
-    listed = b.first_listings.select("album_id").distinct().withColumn("listed", F.lit(True))
+    listed = b.stored_listings.select("album_id").distinct().withColumn("listed", F.lit(True))
     usable = b.stored_clean_tracks.select("album_id").distinct().withColumn("usable", F.lit(True))
     rows = ledger.join(first, "album_id", "left").join(listed, "album_id", "left").join(usable, "album_id", "left")
     reason = (

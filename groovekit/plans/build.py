@@ -209,10 +209,15 @@ class AlbumBuild:
 
     @cached_property
     def first_listings(self) -> DataFrame:
-        """The first listing of each song, checkpointed to the shared checkpoint folder: clean tracks and
-        track counts both start from it, and the track payloads are parsed once per job."""
+        return keep_one(self.tracks, ["song_id"], ["ord"], keep="first")
+
+    @cached_property
+    def stored_listings(self) -> DataFrame:
+        """The first listings checkpointed to the shared checkpoint folder, for jobs that count them and need
+        clean tracks too: asked for first, it lets both start from there, and track payloads are parsed once."""
         work_root(self.spark)
-        return keep_one(self.tracks, ["song_id"], ["ord"], keep="first").checkpoint(eager=True)
+        self.first_listings = self.first_listings.checkpoint(eager=True)
+        return self.first_listings
 
     @cached_property
     def checked_audio(self) -> DataFrame:
@@ -229,19 +234,19 @@ class AlbumBuild:
         """Clean tracks with the audio ``ord`` kept for ordering."""
         return clean_tracks(self.first_listings, self.audio)
 
-    def _matched_albums(self, clean_tracks: DataFrame) -> DataFrame:
+    def _matched_albums(self, clean_tracks: str) -> DataFrame:
         """First complete ledger row per album_id in chart (date, ord) order,
-        matched at score 3 or more, with its listed and clean track counts."""
+        matched at score 3 or more, with its listed tracks and those of the named stage counted."""
         rows = drop_incomplete(self.ledger, LEDGER_COLUMNS)
         first = keep_one(rows, ["album_id"], ["date", "ord"], keep="first")
         first = first.where(F.col("precision_match") >= DATASET_SCORE)
-        num_tracks = self.first_listings.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_tracks"))
-        num_features = clean_tracks.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_features"))
+        num_tracks = self.stored_listings.groupBy("album_id").agg(F.count(F.lit(1)).alias("num_tracks"))
+        num_features = getattr(self, clean_tracks).groupBy("album_id").agg(F.count(F.lit(1)).alias("num_features"))
         return first.join(num_tracks, "album_id").join(num_features, "album_id")
 
     @cached_property
     def clean_albums(self) -> DataFrame:
-        return self._matched_albums(self.clean_tracks).select(*CLEAN_ALBUMS)
+        return self._matched_albums("clean_tracks").select(*CLEAN_ALBUMS)
 
     # Features ----------------------------------------------------------------
     @cached_property
@@ -256,7 +261,7 @@ class AlbumBuild:
     def feature_albums(self) -> DataFrame:
         """Clean albums with their chart row, as the feature stages read them: counted from the
         checkpointed clean tracks."""
-        return self._matched_albums(self.stored_clean_tracks)
+        return self._matched_albums("stored_clean_tracks")
 
     @cached_property
     def _album_rows(self) -> DataFrame:

@@ -75,7 +75,7 @@ class ReducedBuild(AlbumBuild):
         if albums is not None:  # a title or song may have moved to another album
             hits, listings = (df.join(albums, "album_id", "left_semi") for df in (hits, listings))
         self.chart_entries, self.best_hits = charts, hits
-        self.first_listings, self.audio = listings.checkpoint(), records
+        self.first_listings, self.audio = listings, records
 
     @cached_property
     def album_parts(self) -> DataFrame:

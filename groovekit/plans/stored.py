@@ -14,7 +14,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groovekit.operators.dedupe import keep_one
 from groovekit.plans.build import AlbumBuild
 from groovekit.sources import payloads as P
 from groovekit.sources.datasets import write_dataset
@@ -64,9 +63,9 @@ class StoredBuild(AlbumBuild):
         return self._stored("tracks", lambda: AlbumBuild.tracks.func(self).dropDuplicates(["ord"]))
 
     @cached_property
-    def first_listings(self) -> DataFrame:
-        """From the written tracks, so they need no checkpoint."""
-        return keep_one(self.tracks, ["song_id"], ["ord"])
+    def stored_listings(self) -> DataFrame:
+        """They come from the written tracks and need no checkpoint."""
+        return self.first_listings
 
     @cached_property
     def audio(self) -> DataFrame:

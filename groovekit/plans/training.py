@@ -69,7 +69,7 @@ class UnratedBuild(AlbumBuild):
     def __init__(self, rated: AlbumBuild):
         super().__init__(rated.spark, rated.tables_dir)
         self.maps, self.vocabulary = rated.maps, rated.vocabulary
-        self.best_hits, self.first_listings = rated.best_hits, rated.first_listings
+        self.best_hits, self.stored_listings = rated.best_hits, rated.stored_listings
         self.stored_clean_tracks = rated.stored_clean_tracks
 
     @cached_property
