@@ -62,20 +62,23 @@ def latest_hits(checked_search: DataFrame, max_hits: int = MAX_HITS) -> DataFram
     return latest_valid(checked_search, ["artist", "album"], F.slice(F.col("payload.albums.items"), 1, max_hits))
 
 
-def best_of_latest(latest: DataFrame, *more: Column) -> DataFrame:
+def best_of_latest(latest: DataFrame, *more: Column, dated: bool = False) -> DataFrame:
     """Ledger columns, and any ``more``, from ``latest_hits`` rows: the best hit (top
     score, earliest position on ties); a response without hits gives null match
-    fields and score 0."""
+    fields and score 0.  ``dated`` adds the hit's ``release_date``."""
     df = with_query_keys(latest)
 
     def scored(it: Column, i: Column) -> Column:
+        date = [it["release_date"].alias("date")] if dated else []
         flags = hit_flags(it["name"], it["artists"]["name"], F.col("_qa"), F.col("_qr"))
         return F.struct(
             score_of(flags).alias("score"), (-i).alias("neg_pos"), it["id"].alias("id"),
-            it["name"].alias("name"), it["artists"]["name"].alias("artists"),
+            it["name"].alias("name"), it["artists"]["name"].alias("artists"), *date,
         )
 
     best = F.array_max(F.transform(F.col("latest.v"), scored))
+    if dated:
+        more = (*more, best["date"].alias("release_date"))
     return df.select(
         "album", "artist",
         best["id"].alias("album_id"),
@@ -85,9 +88,9 @@ def best_of_latest(latest: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def best_matches(checked_search: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
+def best_matches(checked_search: DataFrame, max_hits: int = MAX_HITS, dated: bool = False) -> DataFrame:
     """Per query with a valid response, its best hit as ledger columns."""
-    return best_of_latest(latest_hits(checked_search, max_hits))
+    return best_of_latest(latest_hits(checked_search, max_hits), dated=dated)
 
 
 def seed_ledger(charts: DataFrame) -> DataFrame:

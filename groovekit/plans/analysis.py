@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from groovekit.config import new_run_dir, work_root
 from groovekit.functions import rules as R
 from groovekit.operators import genres as G
+from groovekit.operators import linkage as L
 from groovekit.operators import profiling as X
 from groovekit.operators.ranking import position
 from groovekit.plans.build import DATASET_SCORE, MAX_PAGE, AlbumBuild, complete_line, repaired_audio
 from groovekit.schemas import AUDIO
+from groovekit.sources import payloads as P
 
 RAW_COLUMNS = ["artist", "album", "date", "rating", "ratings_number", "genres"]
 CLASS_EDGE_QUANTILES = (0.05, 0.2, 0.4, 0.6, 0.95)
 TRIM_ONE_IN = 1000
 RARE_GENRE_MIN = 5
 TOP_GENRES = 20
+WORD = r"[\p{L}\p{M}]+(?:['’][\p{L}\p{M}]+)*"  # letters and marks, with apostrophes between them
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,3 +289,74 @@ def audio_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rule", "records", F.col("failing").cast("bigint").alias("failing"),
         F.try_divide(F.col("failing").cast("double"), F.col("records").cast("double")).alias("share"),
     )
+
+
+def match_year_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match score, how many chart albums were released in the year of their catalogue album, before
+    or after it.  The scores do not look at the year, so this shows how far they can be trusted."""
+    b = AlbumBuild(spark, tables_dir)
+    hits = L.best_matches(b.checked_search, dated=True).where(F.col("album_id").isNotNull())
+    pairs = b.latest_lines.select("artist", "album", F.year("date").alias("chart_year")).join(hits, ["artist", "album"])
+    later = F.regexp_extract("release_date", "^[0-9]{4}", 0).try_cast("int") - F.col("chart_year")
+    return pairs.select("precision_match", later.alias("later")).groupBy("precision_match").agg(
+        F.count("*").alias("albums"), F.count_if(F.col("later") == 0).alias("same_year"),
+        F.count_if(F.col("later") > 0).alias("later"), F.count_if(F.col("later") < 0).alias("earlier"),
+        F.count_if(F.col("later").isNull()).alias("undated"))
+
+
+def rating_class_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each scraped album kept one rating class, for looking up past labels.
+
+    Lines count by the time they were scraped, however late they landed; of those scraped at one time the
+    last landed one stands.  A period ends where the next one of the album begins.
+    """
+    usable = AlbumBuild(spark, tables_dir).chart_entries.where((F.col("page") <= MAX_PAGE) & F.col("rym_rating").between(0, 5))
+    scrapes = usable.groupBy("artist", "album", "scraped_at").agg(F.max_by("rym_rating", "entry_id").alias("rym_rating"))
+    album = Window.partitionBy("artist", "album")
+    in_time = album.orderBy("scraped_at")
+    scrapes = scrapes.withColumn("rating", R.rating_class(F.col("rym_rating")))
+    scrapes = scrapes.withColumn("starts", ~F.col("rating").eqNullSafe(F.lag("rating").over(in_time)))
+    numbered = scrapes.withColumn("period", F.sum(F.col("starts").cast("int")).over(in_time))
+    periods = numbered.groupBy("artist", "album", "period").agg(
+        F.min("scraped_at").alias("valid_from"), F.first("rating").alias("rating"), F.count("*").alias("scrapes"))
+    valid_to = F.lead("valid_from").over(album.orderBy("valid_from"))
+    return periods.select("artist", "album", "valid_from", valid_to.alias("valid_to"), "rating", "scrapes")
+
+
+def suggest_genre_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each chart tag without a mapping rule, the mapped genres of the albums that carry it, ranked by
+    the overlap of the two sets of albums (shared albums over albums with either)."""
+    b = AlbumBuild(spark, tables_dir)
+    tags = G.split_tags(F.col("genres"))
+    known = F.filter(G.map_genres(tags, b.maps), lambda g: g.isNotNull() & (g != G.UNKNOWN))
+    albums = b.latest_lines.select(
+        F.array_distinct(F.transform(tags, F.lower)).alias("tags"), F.array_distinct(known).alias("mapped"))
+    # A null stands for any tag or genre, so one aggregate gives the albums of each, and of both together.
+    whole = F.array(F.lit(None).cast("string"))
+    pairs = albums.select(F.explode(F.concat("tags", whole)).alias("tag"), "mapped")
+    pairs = pairs.select("tag", F.explode(F.concat("mapped", whole)).alias("genre"))
+    counts = pairs.groupBy("tag", "genre").agg(F.count("*").alias("n"))
+    of_tag = counts.where("genre IS NULL").select("tag", F.col("n").alias("tag_albums"))
+    of_genre = counts.where("tag IS NULL").select("genre", F.col("n").alias("genre_albums"))
+    rules = b.genre_rules.where(F.col("stage") == "main").select(F.col("genre").alias("tag"))
+    missing = counts.where("tag <> ''").join(rules, "tag", "left_anti").withColumnRenamed("n", "shared")
+    similarity = F.col("shared") / (F.col("tag_albums") + F.col("genre_albums") - F.col("shared"))
+    ranked = missing.join(of_tag, "tag").join(of_genre, "genre").withColumn("similarity", similarity)
+    rank = F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("similarity"), "genre"))
+    return ranked.select("tag", "genre", "tag_albums", "genre_albums", "shared", "similarity", rank.alias("rank"))
+
+
+def lyrics_words_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, word and rating class, the albums of the class that use the word in their lyrics and their
+    share of those with any words in that language.  An album counts once, however often it repeats a word."""
+    b = AlbumBuild(spark, tables_dir)
+    rated = b.album_features.where(F.col("rating").isNotNull()).select("album_id", "rating")
+    corpus = P.ingest_lyrics(b.checked_lyrics, rated).join(rated.withColumnRenamed("album_id", "spotify_id"), "spotify_id")
+    words = F.transform(F.regexp_extract_all("lyrics", F.lit(WORD), F.lit(0)), lambda w: F.replace(F.lower(w), F.lit("’"), F.lit("'")))
+    tracks = corpus.select("language", "rating", "spotify_id", F.array_distinct(words).alias("words")).where(F.size("words") > 0)
+    # An empty word stands for any, which gives the albums that the shares refer to.
+    used = tracks.select("language", "rating", "spotify_id", F.explode(F.array_append("words", F.lit(""))).alias("word"))
+    counts = used.distinct().groupBy("language", "word", "rating").agg(F.count("*").alias("albums")).checkpoint()
+    every = counts.where("word = ''").select("language", "rating", F.col("albums").alias("of"))
+    return counts.where("word <> ''").join(every, ["language", "rating"]).select(
+        "language", "word", "rating", "albums", (F.col("albums") / F.col("of")).alias("share"))

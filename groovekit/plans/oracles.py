@@ -29,7 +29,8 @@ QUERIES = (
     "resume_album_matching", "compare_match_snapshots", "read_training_set", "audio_rule_audit",
     "match_ledger_counts", "train_test_split", "random_baseline", "prediction_accuracy", "confusion_matrix",
     "lyrics_stats_resume", "rating_scale_histogram", "genre_map_audit", "dataset_exclusion_report",
-    "refresh_rating_dataset", "lyrics_rating_dataset",
+    "refresh_rating_dataset", "lyrics_rating_dataset", "match_year_check", "rating_class_history",
+    "suggest_genre_mappings", "lyrics_words_by_class",
 )
 NAMED = {"ingest_chart_entries": "raw_charts", "charts_csv_round_trip": "clean_charts",
          "stream_match_ledger": "match_albums",

@@ -7,15 +7,19 @@ import json
 import os
 import uuid
 from dataclasses import asdict
-from functools import cached_property
+from functools import cached_property, reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovekit.config import new_run_dir, work_root
+from groovekit.functions.keys import artist_key
 from groovekit.operators import models as M
 from groovekit.operators.boosting import BoostedTrees, Boosting, fit_boosted, scored
 from groovekit.plans.build import MIN_VOTES, AlbumBuild, latest_lines
@@ -150,3 +154,51 @@ def train_lyrics_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in ("predicted", "predicted_audio"):
         report(M.accuracy(preds.select("rating", F.col(name).alias("predicted"))), run, f"accuracy_{name}")
     return preds
+
+
+# Layouts compared -----------------------------------------------------------
+FOLDS = 5
+
+
+def artist_folds(albums: DataFrame) -> DataFrame:
+    """``album_id`` and its ``fold``, which depends only on the match key of the artist.  So no artist is in
+    two folds, under whatever spelling."""
+    place = M.unit_hash(M.SEED, artist_key(F.col("artist")), salt="fold")
+    return albums.select("album_id", F.floor(place * FOLDS).cast("int").alias("fold"))
+
+
+def classes_from_other_folds(rows: DataFrame, name: str) -> DataFrame:
+    """``album_id`` and the class, as ``name``, that a classifier fitted on the other folds gives it.
+
+    ``rows`` have a ``fold`` beside their features and label.  An album with several rows gets the class
+    with the highest mean probability.  Where the other folds are empty the class is null.
+    """
+    def judged(fold: int) -> DataFrame:
+        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        if train.isEmpty():
+            return test.select("album_id", F.lit(None).cast("int").alias(name)).distinct()
+        found = M.feedforward(iters=50).fit(train).transform(test)
+        mean = F.array(*[F.avg(F.col("p")[k]) for k in range(M.NUM_CLASSES)])
+        chances = found.select("album_id", vector_to_array("probability").alias("p")).groupBy("album_id").agg(mean.alias("p"))
+        return chances.select("album_id", (F.array_position("p", F.array_max("p")) - 1).cast("int").alias(name))
+
+    with ThreadPool(FOLDS) as pool:
+        return reduce(DataFrame.union, pool.map(inheritable_thread_target(rows.sparkSession)(judged), range(FOLDS)))
+
+
+def compare_training_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating classes predicted from each training layout by the same classifier, always for artists that it
+    has not seen.  Reports the accuracy of every layout, per fold and overall."""
+    build = AlbumBuild(spark, tables_dir)
+    folds = artist_folds(build._album_rows).checkpoint()
+    out = build.album_features.where(F.col("rating").isNotNull()).select("album_id", "rating").join(folds, "album_id")
+    names = []
+    for layout in ("flat", "aggregated", "single"):
+        rows = M.labelled(getattr(build, f"dataset_{layout}")).join(folds, "album_id").select("album_id", "fold", "features", "label")
+        names.append(f"predicted_{layout}")
+        out = out.join(classes_from_other_folds(rows.checkpoint(), names[-1]), "album_id")
+    run = new_run_dir(spark, "layouts_compared")
+    preds = written(out.select("album_id", "fold", "rating", *names), spark, "predictions", run=run)
+    shares = [F.avg((F.col(n) == F.col("rating")).cast("double")).alias(n.replace("predicted", "accuracy")) for n in names]
+    report(preds.rollup("fold").agg(F.count("*").alias("albums"), *shares), run, "accuracy")  # without a fold: overall
+    return preds
