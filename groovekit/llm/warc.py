@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -35,15 +36,20 @@ def sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def page_urn(id: str) -> str:
+    """The name of a page in a header, where line breaks and brackets in its id would do harm."""
+    return f"<urn:page:{quote(id, safe='')}>"
+
+
 def record(id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One record.  A revisit keeps the HTTP headers, with the payload's length, and no payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to else http + payload
-    headers = [("WARC-Type", "revisit" if refers_to else "response"), ("WARC-Record-ID", f"<urn:page:{id}>"), ("WARC-Date", date)]
+    headers = [("WARC-Type", "revisit" if refers_to else "response"), ("WARC-Record-ID", page_urn(id)), ("WARC-Date", date)]
     if url is not None:  # control characters and spaces would break the header
         headers.append(("WARC-Target-URI", re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)))
     if refers_to:
-        headers += [("WARC-Refers-To", f"<urn:page:{refers_to}>"), ("WARC-Profile", SAME_PAYLOAD)]
+        headers += [("WARC-Refers-To", page_urn(refers_to)), ("WARC-Profile", SAME_PAYLOAD)]
     headers += [("WARC-Payload-Digest", f"sha1:{sha1(payload)}"), ("WARC-Block-Digest", f"sha1:{sha1(block)}")]
     headers += [("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
     head = "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n"
@@ -81,7 +87,7 @@ def read_record(member: bytes) -> dict:
     kind, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:")
     if "sha1:" + sha1(block) != fields["warc-block-digest"] or kind == "response" and sha1(payload) != digest:
         raise ValueError(f"the digest of {fields['warc-record-id']} does not fit its content")
-    name = lambda x: x and x.removeprefix("<urn:page:").removesuffix(">")
+    name = lambda x: x and unquote(x.removeprefix("<urn:page:").removesuffix(">"))
     return {
         "id": name(fields["warc-record-id"]), "url": fields.get("warc-target-uri"), "record_type": kind,
         "refers_to": name(fields.get("warc-refers-to")), "payload_digest": digest,

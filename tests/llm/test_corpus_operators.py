@@ -183,6 +183,14 @@ def test_archives_read_back(spark):
         assert r.payload in (None, data)
 
 
+def test_text_ids_survive_whatever_they_hold(spark):
+    ids = ["a\r\nb: c", "<x> 50%", "é\n", "a"]  # made up to break headers
+    pages = spark.createDataFrame([(i, None, "same") for i in ids], "page_id string, url string, html string")
+    found = warc.read_archives(warc.write_archives(pages, new_run_dir(spark, "warc-test"))).collect()
+    assert sorted(r.id for r in found) == sorted(ids)
+    assert {r.refers_to for r in found} == {None, min(ids)}
+
+
 def test_damaged_record_is_refused():
     good = warc.record("1", "u", b"body", None, "2020-01-01T00:00:00Z")
     assert warc.read_record(good)["payload"] == b"body"
