@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groovekit.config import new_run_dir
+from groovekit.operators import models as M
 from groovekit.operators.boosting import BoostedTrees, Boosting, fit_boosted, scored
 from groovekit.plans import jobs, training
 from groovekit.plans.build import AlbumBuild
@@ -117,3 +118,28 @@ def test_lyrics_and_audio_beat_guessing_and_ignore_test_ratings(spark, large, mo
     monkeypatch.setattr(training, "lyrics_rating_dataset", other_ratings)
     again = training.train_lyrics_audio(spark, large).collect()
     assert {(r.album_id, r.predicted, r.predicted_audio) for r in again} == {(r.album_id, r.predicted, r.predicted_audio) for r in preds}
+
+
+def test_folds_follow_the_artist_and_hide_their_ratings(spark):
+    albums = [(f"a{k}", name) for k, name in enumerate(["The Mocks", "mocks", "Mocks ", "Fakes", "[Fakes]"] + [f"Band {n}" for n in range(60)])]
+    folds = {r.album_id: r.fold for r in training.artist_folds(spark.createDataFrame(albums, "album_id string, artist string")).collect()}
+    assert folds["a0"] == folds["a1"] == folds["a2"] and folds["a3"] == folds["a4"]
+    assert set(folds.values()) == set(range(5))
+
+    def classes(first_fold_rating):
+        """Two rows per made-up album; its class shows in its first value."""
+        rows = [(a, [float(k % 3), slot], first_fold_rating if fold == 0 else k % 3, fold)
+                for k, (a, fold) in enumerate(sorted(folds.items())) for slot in (0.0, 1.0)]
+        df = M.labelled(spark.createDataFrame(rows, "album_id string, feature array<double>, rating int, fold int"))
+        return {r.album_id: r.predicted for r in training.classes_from_other_folds(df, "predicted").collect()}
+
+    found, again = classes(5), classes(1)
+    assert len(found) == len(folds)
+    unseen = [a for a, fold in folds.items() if fold == 0]
+    assert {a: found[a] for a in unseen} == {a: again[a] for a in unseen}
+    assert all(found[a] == sorted(folds).index(a) % 3 for a in unseen)
+
+
+def test_a_single_fold_has_nothing_to_learn_from(spark):
+    rows = M.labelled(spark.createDataFrame([("a", [1.0], 2, 3), ("b", [0.0], 1, 3)], "album_id string, feature array<double>, rating int, fold int"))
+    assert sorted(map(tuple, training.classes_from_other_folds(rows, "predicted").collect())) == [("a", None), ("b", None)]
