@@ -2,8 +2,11 @@
 
 All classes share one objective, the cross-entropy of the softmax of their margins.  A round grows one
 tree per class, and all of them together: for each level, every task sums the gradients of its rows by
-class, node, feature and bin, and the sums alone choose the splits.  So a round takes as many passes
-over the rows as its trees have levels, whatever the number of classes.
+class, node, feature and bin.  The sums alone choose the splits.  So a round takes as many passes over
+the rows as its trees have levels, whatever the number of classes.
+
+The sums stay in the tasks too: these exchange them by groups of features, and only the best split of
+each group goes to the driver.
 
 Gradients are summed as whole numbers, which makes the sums, and with them the model, the same
 for any partitioning and order of the rows.
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,33 +120,61 @@ class Block:
         return Block(self.bins, self.label, self.margins + np.take_along_axis(value, self.nodes(splits), axis=1).T)
 
 
-def best_splits(sums: np.ndarray, how: Boosting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature, bin edge and gain of the best split by class and node; without one all rows go left."""
+def best_splits(sums: np.ndarray, features: np.ndarray, how: Boosting) -> np.ndarray:
+    """The best split on some features by class and node: its gain, feature and bin edge, then gradient
+    and curvature of the rows left of it and of all rows of the node."""
     left = sums.cumsum(axis=-1) / UNIT
     (g, h), (all_g, all_h) = np.moveaxis(left, 1, 0), np.moveaxis(left[..., -1:], 1, 0)
     quality = lambda g, h: g**2 / (h + how.ridge)
     gain = quality(g, h) + quality(all_g - g, all_h - h) - quality(all_g, all_h)
     gain[(h < how.least_weight) | (all_h - h < how.least_weight)] = 0
-    flat = gain.reshape(*gain.shape[:2], -1)
-    best = flat.argmax(axis=-1)
-    most = np.take_along_axis(flat, best[..., None], axis=-1)[..., 0]
-    return np.where(most > 1e-9, best // BINS, 0), np.where(most > 1e-9, best % BINS, BINS), np.where(most > 1e-9, most, 0.0)
+    best = gain.reshape(*gain.shape[:2], -1).argmax(axis=-1)
+    feature, edge = np.divmod(best, BINS)
+    at = (*np.indices(best.shape), feature, edge)
+    return np.stack([gain[at], features[feature], edge, g[at], h[at], all_g[(*at[:3], 0)], all_h[(*at[:3], 0)]])
+
 
+@dataclass
+class Level:
+    """The splits of a level by class and node.  ``sums`` holds gradient and curvature of the rows left of
+    each split and of all rows of its node."""
 
-def leaf_values(sums: np.ndarray, splits: tuple[np.ndarray, np.ndarray, np.ndarray], how: Boosting) -> np.ndarray:
-    """What the leaves below the last splits add to the margins, by class and leaf."""
-    feature, edge, _ = splits
-    rows = np.take_along_axis(sums, feature[:, None, :, None, None], axis=3)[:, :, :, 0].cumsum(axis=-1)
-    left = np.take_along_axis(rows, np.minimum(edge, BINS - 1)[:, None, :, None], axis=-1)[..., 0]
-    both = np.stack([left, rows[..., -1] - left], axis=-1).reshape(len(sums), 2, -1) / UNIT
-    return -how.rate * both[:, 0] / (both[:, 1] + how.ridge)
+    feature: np.ndarray
+    edge: np.ndarray
+    gain: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, found: np.ndarray) -> Level:
+        """From the best splits of each group of features.  Without a gain all rows of a node go left."""
+        gain, feature, edge, *sums = np.take_along_axis(found, found[:, :1].argmax(axis=0)[None], axis=0)[0]
+        left, every, splits = np.array(sums[:2]), np.array(sums[2:]), gain > 1e-9
+        feature, edge = (np.where(splits, a, other).astype(np.int64) for a, other in ((feature, 0), (edge, BINS)))
+        return cls(feature, edge, np.where(splits, gain, 0.0), np.stack([np.where(splits, left, every), every]))
+
+    def leaf_values(self, how: Boosting) -> np.ndarray:
+        """What the leaves below the splits add to the margins, by class and leaf."""
+        left, every = self.sums
+        g, h = np.stack([left, every - left], axis=-1).reshape(2, len(self.gain), -1)
+        return -how.rate * g / (h + how.ridge)
+
+
+def next_level(rows: RDD, above: list[tuple[np.ndarray, np.ndarray]], width: int, how: Boosting) -> Level:
+    """The splits of the level below those ``above``, for blocks of rows with ``width`` features."""
+    tasks = rows.getNumPartitions()
+    groups = np.array_split(np.arange(width), min(tasks, width))
+    sums = rows.flatMap(lambda b: enumerate(np.array_split(b.sums(above), len(groups), axis=3)))
+    if tasks > 1:
+        sums = sums.reduceByKey(np.add, len(groups))
+    found = sums.map(lambda group: (group[0], best_splits(group[1], groups[group[0]], how))).collectAsMap()
+    return Level.of(np.stack([found[k] for k in sorted(found)]))
 
 
 def fit_boosted(train: DataFrame, how: Boosting = Boosting()) -> BoostedTrees:
     """Trees for the rows of ``feature`` (an array of doubles, all of one length) and ``rating`` (a class).
 
     Features are compared by at most ``BINS`` bins of about equally many rows.  A class without rows
-    gets a low margin.  The rows stay in their tasks; sums per bin are all that leaves them.
+    gets a low margin.  The rows stay in their tasks, which send the driver only the splits they find.
     """
     spark = train.sparkSession
     work_root(spark)
@@ -169,17 +201,15 @@ def fit_boosted(train: DataFrame, how: Boosting = Boosting()) -> BoostedTrees:
     for number in range(how.rounds):
         levels = []
         for _ in range(how.depth):
-            above = [level[:2] for level in levels]
-            sums = rows.map(lambda b, above=above: b.sums(above)).treeReduce(np.add)
-            levels.append(best_splits(sums, how))
+            levels.append(next_level(rows, [(level.feature, level.edge) for level in levels], width, how))
             if before is not None:  # the first level has read and kept the new margins
                 before.unpersist()
                 before = None
-        value, splits = leaf_values(sums, levels[-1], how), [level[:2] for level in levels]
+        value, splits = levels[-1].leaf_values(how), [(level.feature, level.edge) for level in levels]
         before, rows = rows, rows.map(lambda b, splits=splits, value=value: b.grown(splits, value)).persist()
         if number % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
             rows.checkpoint()
-        rounds.append((*(np.concatenate([level[k] for level in levels], axis=1) for k in range(3)), value))
+        rounds.append((*(np.concatenate([getattr(level, a) for level in levels], axis=1) for a in ("feature", "edge", "gain")), value))
     for kept in (before, rows):
         kept.unpersist()
     feature, edge, gain, value = (np.array(a) for a in zip(*rounds))

@@ -7,14 +7,16 @@ which of two classifiers looks better.
 from __future__ import annotations
 
 import os
+import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from groovekit.config import new_run_dir
 from groovekit.operators import models as M
-from groovekit.operators.boosting import BoostedTrees, Boosting, fit_boosted, scored
+from groovekit.operators.boosting import BINS, BoostedTrees, Boosting, fit_boosted, scored
 from groovekit.plans import jobs, training
 from groovekit.plans.build import AlbumBuild
 
@@ -73,6 +75,22 @@ def test_trees_learn_the_rule_whatever_the_partitioning(spark, rows, monkeypatch
         fit_boosted(table.where("false"), how)
 
 
+@pytest.mark.parametrize("task_rows", [90, 50_000])
+def test_driver_gets_splits_and_no_sums(spark, rows, monkeypatch, task_rows):
+    x, y = rows
+    sent, collect = [], RDD.collect
+
+    def weighed(rdd):
+        found = collect(rdd)
+        sent.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    monkeypatch.setattr("groovekit.operators.boosting.TASK_ROWS", task_rows)
+    fit_boosted(_table(spark, np.tile(x, 10), y), Boosting(classes=4, depth=3, rounds=2))
+    assert len(sent) == 6 and max(sent) < 10 * x.shape[1] * BINS * 8  # one number for each feature and bin is more
+
+
 @pytest.fixture(scope="module")
 def large(data_dir):
     return os.path.join(data_dir, "sf0.1")
